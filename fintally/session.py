@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/fintally/{job}/run-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when they are sent to executors.
+
+    Functions run on executors (``mapInPandas``, ``applyInPandas``) then need no
+    installed copy of this package on the workers.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

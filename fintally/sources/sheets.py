@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fintally.functions.amounts import int_style, signed_int
+from fintally.session import ship_by_value
+
+ship_by_value(__name__)
 
 MONTH_SHEETS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
                 "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -32,12 +35,13 @@ def cell(col_no: int) -> Column:
     return F.max(F.when(F.col("col_no") == col_no, F.col("value")))
 
 
-def sheet_rows(cells: DataFrame, sheets: Sequence[str], cols: Sequence[int],
+def sheet_rows(cells: DataFrame, sheets: Sequence[str] | None, cols: Sequence[int],
                first_row: int = 1) -> DataFrame:
-    """Rows of the given sheets as ``(book_id, workbook, sheet, row_no, c{n}...)``."""
-    picked = (distinct_cells(cells)
-              .filter(F.col("sheet").isin(list(sheets)) & (F.col("row_no") >= first_row)
-                      & F.col("col_no").isin(list(cols))))
+    """Rows of the given sheets (all when None) as ``(book_id, workbook, sheet, row_no, c{n}...)``."""
+    picked = distinct_cells(cells).filter((F.col("row_no") >= first_row)
+                                          & F.col("col_no").isin(list(cols)))
+    if sheets is not None:
+        picked = picked.filter(F.col("sheet").isin(list(sheets)))
     return (picked.groupBy("workbook", "sheet", "row_no")
             .agg(F.first("book_id").alias("book_id"), *[cell(c).alias(f"c{c}") for c in cols]))
 
@@ -60,15 +64,33 @@ def sheet_ranges(cells: DataFrame, sheet: str = METRICS,
                     F.col("c2").alias("category_name")))
 
 
+def rows_until_blank(cells: DataFrame, sheets: Sequence[str], start: int, key_col: int,
+                     cols: Sequence[int]) -> DataFrame:
+    """Rows of each sheet read downward from ``start`` until the first row without a key.
+
+    A row belongs to the list when it and every row above it down to ``start``
+    has a non-empty key cell, i.e. when its row number equals ``start - 1`` plus
+    its rank among the keyed rows; later rows after a gap are ignored.
+    Columns: ``book_id, workbook, sheet, row_no`` and ``c{n}`` for each column.
+    """
+    rows = sheet_rows(cells, sheets, sorted(set(cols) | {key_col}), first_row=start)
+    return _until_blank(rows, f"c{key_col}", ["workbook", "sheet"], start)
+
+
+def _until_blank(rows: DataFrame, key: str, by: Sequence[str], start: int) -> DataFrame:
+    keyed = rows.filter(F.col(key).isNotNull() & (F.col(key) != ""))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy("row_no"))
+    return (keyed.withColumn("_rank", rank)
+            .filter(F.col("row_no") == F.col("_rank") + (start - 1)).drop("_rank"))
+
+
 def sheet_until_blank(cells: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, start: int = 2,
                       lists: Sequence[tuple[str, int, int, int]] = (("R", 1, 2, 3), ("C", 5, 6, 7))
                       ) -> DataFrame:
-    """Lists read downward from ``start`` until the first row without a key.
+    """Revenue and cost lists of the month sheets, each read until its first blank key.
 
-    Each list is (side, key column, amount column, note column). A row belongs
-    to the list when it and every row above it down to ``start`` has a
-    non-empty key, i.e. when its row number equals ``start - 1`` plus its rank
-    among the keyed rows; later rows after a gap are ignored.
+    Each list is (side, key column, amount column, note column) and ends on its
+    own: a gap in the cost list does not end the revenue list.
     """
     cols = sorted({c for _, k, a, n in lists for c in (k, a, n)})
     rows = sheet_rows(cells, sheets, cols, first_row=start)
@@ -79,10 +101,7 @@ def sheet_until_blank(cells: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, st
     listed = parts[0]
     for p in parts[1:]:
         listed = listed.unionByName(p)
-    keyed = listed.filter(F.col("key").isNotNull() & (F.col("key") != ""))
-    rank = F.row_number().over(Window.partitionBy("workbook", "sheet", "side").orderBy("row_no"))
-    return (keyed.withColumn("_rank", rank)
-            .filter(F.col("row_no") == F.col("_rank") + (start - 1))
+    return (_until_blank(listed, "key", ["workbook", "sheet", "side"], start)
             .select("book_id", "workbook", "sheet", "side", "row_no", "key", "amount_text",
                     "note_text"))
 
@@ -112,3 +131,44 @@ def sheet_parameters(cells: DataFrame) -> DataFrame:
     return joined.select("book_id", "workbook", "year", "balance_boy",
                          F.make_date(valid_year(F.col("year")), F.lit(1), F.lit(1))
                          .alias("anchor_date"))
+
+
+# Exported CSV files.
+
+_CSV_SCHEMA = "workbook string, sheet string, row_no int, col_no int, value string"
+
+
+def _parse_csv_files(batches):
+    import csv
+    import io
+    import posixpath
+
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            workbook = posixpath.basename(posixpath.dirname(path))
+            sheet = posixpath.splitext(posixpath.basename(path))[0]
+            text = bytes(content).decode("utf-8")
+            for r, record in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
+                for c, value in enumerate(record, start=1):
+                    if value != "":
+                        out.append((workbook, sheet, r, c, value))
+        yield pd.DataFrame(out, columns=["workbook", "sheet", "row_no", "col_no", "value"])
+
+
+def sheet_cells(spark, root: str) -> DataFrame:
+    """Cell table of exported sheets stored as ``{root}/{workbook}/{sheet}.csv``.
+
+    Files are read as binary records and parsed on the executors (Python's CSV
+    reader, so a quoted line break stays inside its field and the record number
+    is the sheet row). Only non-empty fields become cells; values are kept
+    exactly as written. ``book_id`` comes from workbook names
+    ``cashflow_{book}_{year}``.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(root).select("path", "content"))
+    cells = files.mapInPandas(_parse_csv_files, _CSV_SCHEMA)
+    book = F.regexp_extract(F.col("workbook"), r"^cashflow_(-?[0-9]+)_", 1).try_cast("bigint")
+    return cells.select(book.alias("book_id"), "workbook", "sheet", "row_no", "col_no", "value")
