@@ -56,9 +56,16 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def has_tag(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether a committed version written with ``tag`` exists (used to make batch writes idempotent)."""
+    return any(v.endswith(f"-{tag}") for v in committed_versions(spark, root))
+
+
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                   tag: str | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``root``; returns its folder."""
-    version = f"{root.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    suffix = tag or uuid.uuid4().hex[:8]
+    version = f"{root.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):015d}-{suffix}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
