@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fintally.operators.latest import latest_per_key
-from fintally.plans.ledger import FORECAST, REALITY, current_entries, transactions_view
+from fintally.plans.ledger import FORECAST, REALITY, lean_current_entries, transactions_view
 from fintally.sources.tables import Tables
 
 # Category names of the chart of accounts, in report column order.
@@ -65,7 +65,7 @@ def balance_month(entries: DataFrame, anchors: DataFrame) -> DataFrame:
     for the book's latest anchor (A, B); ``balance_bop = balance_eop - cashflow``.
     Books without an anchor give no rows; months without lines give no row.
     """
-    current = (current_entries(entries)
+    current = (lean_current_entries(entries)
                .filter(F.col("entry_date").isNotNull()
                        & F.col("version_id").isin(REALITY, FORECAST)))
     daily = current.groupBy("book_id", "entry_date").agg(F.sum("amount").alias("amount"))
@@ -112,7 +112,7 @@ def cash_position(entries: DataFrame, anchors: DataFrame) -> DataFrame:
 
     ``value`` is NULL when the book has no such line; books without an anchor give no row.
     """
-    actual = (current_entries(entries)
+    actual = (lean_current_entries(entries)
               .filter((F.col("version_id") == REALITY) & F.col("entry_date").isNotNull())
               .groupBy("book_id", "entry_date").agg(F.sum("amount").alias("amount")))
     anchor = book_anchor(anchors)
@@ -128,7 +128,7 @@ def cash_position(entries: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def run_cashflow_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return cashflow_month(transactions_view(t.cash_entries, t.account_chart))
+    return cashflow_month(transactions_view(t.cash_entries, t.account_chart, with_note=False))
 
 
 def run_cashflow_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ def run_book_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_budget_variance_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return budget_variance_month(transactions_view(t.cash_entries, t.account_chart))
+    return budget_variance_month(transactions_view(t.cash_entries, t.account_chart, with_note=False))
 
 
 def run_current_anchors(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,13 +29,28 @@ def version_name(version_id) -> F.Column:
             .when(version_id == FORECAST, F.lit(VERSION_NAMES[FORECAST])))
 
 
-def transactions_view(entries: DataFrame, chart: DataFrame) -> DataFrame:
+LEAN_COLUMNS = ["book_id", "entry_id", "account_id", "version_id", "amount", "entry_date", "loaded_at"]
+
+
+def lean_current_entries(entries: DataFrame) -> DataFrame:
+    """Current lines without their notes, for reports that never show them.
+
+    Rows equal in key and load time are copies, so projecting before picking the
+    latest version is exact; it keeps long notes out of the scan and the shuffle.
+    """
+    return current_entries(entries.select(*LEAN_COLUMNS))
+
+
+def transactions_view(entries: DataFrame, chart: DataFrame, with_note: bool = True) -> DataFrame:
     """Current lines of known accounts and versions, with chart names and calendar month.
 
     A line whose account is missing from the chart, or whose version is neither
     Reality nor Forecast, is left out; its date may be NULL (year and month NULL).
+    Without ``with_note`` the note column is NULL and never read.
     """
-    current = current_entries(entries).filter(F.col("version_id").isin(REALITY, FORECAST))
+    current = (current_entries(entries) if with_note else
+               lean_current_entries(entries).withColumn("note", F.lit(None).cast("string")))
+    current = current.filter(F.col("version_id").isin(REALITY, FORECAST))
     names = chart.select("account_id", "account_name", "category_name", "type_name")
     return (current.join(names, "account_id", "inner")
             .select("book_id", "entry_id",

@@ -194,7 +194,7 @@ def cashflow_reports_build(spark: SparkSession, t: Tables, root: str) -> DataFra
     The yearly table is summed from the stored monthly table, so the two agree
     by construction. Returns the stored monthly table.
     """
-    write_snapshot(cashflow_month(transactions_view(t.cash_entries, t.account_chart)),
+    write_snapshot(cashflow_month(transactions_view(t.cash_entries, t.account_chart, with_note=False)),
                    f"{root}/cashflow_month")
     monthly = read_snapshot(spark, f"{root}/cashflow_month")
     write_snapshot(cashflow_year(monthly), f"{root}/cashflow_year")

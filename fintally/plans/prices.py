@@ -60,16 +60,28 @@ WHERE price_date IS NOT NULL
 GROUP BY stock_id, price_date, loaded_at
 """
 
+# Split adjustment in exact integer arithmetic: price in cents times 10^4 per
+# split over the product of the factors in units of 10^-4, rounded half up.
+SPLIT_FACTORS_SQL = """
+s AS (SELECT DISTINCT * FROM share_splits),
+f AS (SELECT c.stock_id, c.b_date,
+        list_reduce(list(CAST(round(s.factor * 10000) AS HUGEINT)), lambda a, b: a * b) AS den,
+        list_reduce(list(CAST(10000 AS HUGEINT)), lambda a, b: a * b) AS scale
+      FROM cur c JOIN instruments i ON i.stock_id = c.stock_id
+      JOIN s ON s.ticker = i.ticker AND s.last_unsplit_date >= c.b_date
+      GROUP BY 1, 2)
+"""
+
+SPLIT_ADJUSTED_PRICE_EXPR = """CASE WHEN f.den IS NULL THEN c.price
+       ELSE ((2 * CAST(c.price * 100 AS HUGEINT) * f.scale + f.den) // (2 * f.den)) / 100
+  END::DECIMAL(10,2)"""
+
 SPLIT_ADJUSTED_PRICES_SQL = f"""
-WITH cur AS ({CURRENT_PRICES_SQL}),
-s AS (SELECT DISTINCT * FROM share_splits)
-SELECT c.stock_id, c.price_date AS b_date,
-  CASE WHEN (SELECT count(*) FROM s, instruments i2 WHERE i2.stock_id = c.stock_id
-             AND s.ticker = i2.ticker AND s.last_unsplit_date >= c.price_date) = 0 THEN c.price
-       ELSE round(c.price / (SELECT product(s.factor) FROM s, instruments i2
-                             WHERE i2.stock_id = c.stock_id AND s.ticker = i2.ticker
-                               AND s.last_unsplit_date >= c.price_date)::DECIMAL(38,12), 2)
-  END::DECIMAL(10,2) AS price,
+WITH cur0 AS ({CURRENT_PRICES_SQL}),
+cur AS (SELECT stock_id, price_date AS b_date, price FROM cur0),
+{SPLIT_FACTORS_SQL}
+SELECT c.stock_id, c.b_date, {SPLIT_ADJUSTED_PRICE_EXPR} AS price,
   i.ticker, i.shares, i.report_currency
 FROM cur c LEFT JOIN instruments i ON i.stock_id = c.stock_id
+LEFT JOIN f ON f.stock_id = c.stock_id AND f.b_date = c.b_date
 """

@@ -50,9 +50,13 @@ def valuation_signal(analysis: DataFrame, bands: DataFrame) -> DataFrame:
         "ticker", truncate2(F.col("buy_when_under")).alias("buy_when_under"),
         truncate2(F.col("_current")).alias("current"),
         truncate2(F.col("sell_when_over")).alias("sell_when_over"))
-    ratio = safe_div(2 * (F.col("buy_when_under") - F.col("current")),
-                     F.col("sell_when_over") - F.col("buy_when_under")) + 1
-    return joined.withColumn("ratio", F.round(ratio, 2).cast("decimal(18,2)"))
+    return joined.withColumn("ratio", placement(F.col("buy_when_under"), F.col("current"),
+                                                F.col("sell_when_over")))
+
+
+def placement(buy: F.Column, current: F.Column, sell: F.Column) -> F.Column:
+    """``2 * (buy - current) / (sell - buy) + 1`` to 2 decimals: 1 at the buy level, -1 at the sell level."""
+    return F.round(safe_div(2 * (buy - current), sell - buy) + 1, 2).cast("decimal(18,2)")
 
 
 def stock_latest_snapshot(analysis: DataFrame, instruments: DataFrame) -> DataFrame:

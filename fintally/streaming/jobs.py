@@ -56,27 +56,34 @@ MONTH_STATE_SCHEMA = ("book_id bigint, year int, month int, cashflow bigint, rev
                       + ", ".join(f"{c.lower()} bigint" for c in CATEGORIES))
 
 
+_DELTA_COLUMNS = ["book_id", "day", "account_id", "version_id", "amount", "n"]
+
+
 def _entry_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per ledger line: when a later load arrives, retract the old version and add the new one."""
-    pdf = pd.concat(list(batches))
-    latest = pdf.loc[pdf["ts"].idxmax()]
+    best = None
+    for pdf in batches:
+        ts = pdf["ts"].to_numpy()
+        i = int(ts.argmax())
+        if best is None or ts[i] > best[0]:
+            row = pdf.iloc[i]
+            day = row["day"]
+            best = (int(ts[i]), None if pd.isna(day) else int(day), int(row["account_id"]),
+                    int(row["version_id"]), int(row["amount"]))
     old = state.get if state.exists else None
-    if old is not None and old[0] >= latest["ts"]:
+    if best is None or (old is not None and old[0] >= best[0]):
         return
-    book_id = key[0]
-    rows = []
-
-    def nz(v):
-        return None if pd.isna(v) else int(v)
-
-    if old is not None:
-        rows.append((book_id, old[1], old[2], old[3], -old[4], -1))
-    new = (int(latest["ts"]), nz(latest["day"]), int(latest["account_id"]),
-           int(latest["version_id"]), int(latest["amount"]))
-    rows.append((book_id, new[1], new[2], new[3], new[4], 1))
-    state.update(new)
-    yield pd.DataFrame(rows, columns=["book_id", "day", "account_id", "version_id", "amount", "n"]).astype(
-        {"day": "Int32", "n": "int32"})
+    cols = {c: [] for c in _DELTA_COLUMNS}
+    for version, sign in ((old, -1), (best, 1)):
+        if version is None:
+            continue
+        for c, v in zip(_DELTA_COLUMNS, (key[0], version[1], version[2], version[3], sign * version[4], sign)):
+            cols[c].append(v)
+    state.update(best)
+    out = pd.DataFrame(cols)
+    out["day"] = out["day"].astype("Int32")
+    out["n"] = out["n"].astype("int32")
+    yield out
 
 
 def _month_deltas(deltas: DataFrame, chart: DataFrame) -> DataFrame:
