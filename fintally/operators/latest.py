@@ -20,8 +20,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Columns keep their names and order. Ties on all of ``order`` keep one of the
     tied rows; callers include enough columns in ``order`` to make that choice
     irrelevant (identical rows, or an explicit tie-breaker such as the price).
+    With a single ordering column, rows tied on it must be copies.
     """
     rest = [c for c in df.columns if c not in keys]
+    if len(order) == 1:
+        # One ordering column: a max_by per column keeps fixed-width buffers, so
+        # Spark can use a hash aggregate; ties on the ordering are copies.
+        by = F.col(order[0])
+        picked = df.groupBy(*keys).agg(*[(F.max(c) if c == order[0] else F.max_by(c, by)).alias(c)
+                                         for c in rest])
+        return picked.select(*df.columns)
     ordering = F.struct(*[F.col(c) for c in order])
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row")))

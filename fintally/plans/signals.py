@@ -35,18 +35,29 @@ def valuation_bands(analysis: DataFrame, buy_max: float = 0.2, sell_min: float =
             .drop("_scored"))
 
 
-def valuation_signal(analysis: DataFrame, bands: DataFrame) -> DataFrame:
+def valuation_signal(analysis: DataFrame, last_day=None, buy_max: float = 0.2,
+                     sell_min: float = 0.0) -> DataFrame:
     """Score on the latest analysis day between the ticker's levels: 1 is buy, -1 is sell.
 
-    All three values are truncated toward zero to 2 decimals first; the ratio is
-    ``2 * (buy - current) / (sell - buy) + 1``, not clamped.
+    The levels, the latest score and whether the ticker is quoted on the latest
+    day come from one aggregation over the analysis. All three values are
+    truncated toward zero to 2 decimals first; the ratio is
+    ``2 * (buy - current) / (sell - buy) + 1``, not clamped. ``last_day`` is the
+    latest analysis day (computed from ``analysis`` when not given).
     """
-    last_day = analysis.select(F.max("b_date")).scalar()
-    current = (analysis.filter(F.col("b_date") == last_day)
-               .filter(F.col("ticker").isNotNull())
-               .select("ticker", valuation_score(analysis).alias("_current")))
-    levels = bands.filter(F.col("buy_when_under").isNotNull() & F.col("sell_when_over").isNotNull())
-    joined = current.join(levels, "ticker", "inner").select(
+    if last_day is None:
+        last_day = analysis.select(F.max("b_date")).scalar()
+    score, pa = valuation_score(analysis), F.col("change_percent_pa")
+    on_last = F.col("b_date") == last_day
+    levels = (analysis.filter(F.col("ticker").isNotNull())
+              .groupBy("ticker")
+              .agg(F.min(F.when(pa <= F.lit(buy_max), score)).alias("buy_when_under"),
+                   F.max(F.when(pa >= F.lit(sell_min), score)).alias("sell_when_over"),
+                   F.max(F.when(on_last, score)).alias("_current"),
+                   F.max(on_last).alias("_on_last")))
+    kept = levels.filter(F.col("_on_last") & F.col("buy_when_under").isNotNull()
+                         & F.col("sell_when_over").isNotNull())
+    joined = kept.select(
         "ticker", truncate2(F.col("buy_when_under")).alias("buy_when_under"),
         truncate2(F.col("_current")).alias("current"),
         truncate2(F.col("sell_when_over")).alias("sell_when_over"))
@@ -74,8 +85,9 @@ def run_valuation_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_valuation_signal(spark: SparkSession, folder: str) -> DataFrame:
-    analysis = run_stock_analysis(spark, folder)
-    return valuation_signal(analysis, valuation_bands(analysis))
+    """The signal; the latest analysis day is the latest dated quote, read from the price table."""
+    last_day = Tables(spark, folder).daily_prices.select(F.max("price_date")).scalar()
+    return valuation_signal(run_stock_analysis(spark, folder), last_day)
 
 
 def run_stock_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +158,7 @@ def stock_analysis_build(spark: SparkSession, t: Tables, out_root: str,
                               t.dividend_payments, t.fx_feed, today or DEFAULT_TODAY)
     write_snapshot(analysis, f"{out_root}/stock_analysis")
     stored = read_snapshot(spark, f"{out_root}/stock_analysis")
-    write_snapshot(valuation_signal(stored, valuation_bands(stored)), f"{out_root}/valuation_signal")
+    write_snapshot(valuation_signal(stored), f"{out_root}/valuation_signal")
     return read_snapshot(spark, f"{out_root}/valuation_signal")
 
 
