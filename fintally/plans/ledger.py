@@ -95,9 +95,12 @@ def late_arrivals(entries: DataFrame, grace_days: int = 31) -> DataFrame:
     ``grace_days`` after the last day of its entry month. Identical rows count once.
     """
     deadline = F.unix_date(F.date_add(F.last_day("entry_date"), grace_days)).cast("bigint") * 86400
+    # Rows equal in (book_id, entry_id, loaded_at) are copies, so de-duplicating
+    # the projected columns is exact and keeps notes out of the shuffle.
     late = (entries
             .filter((F.col("version_id") == REALITY) & F.col("entry_date").isNotNull())
             .filter(F.unix_micros("loaded_at") > deadline * 1_000_000)
+            .select("book_id", "entry_id", "loaded_at", "entry_date", "amount")
             .distinct())
     return (late.groupBy("book_id", F.year("entry_date").alias("year"),
                          F.month("entry_date").alias("month"))

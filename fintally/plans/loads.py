@@ -22,7 +22,7 @@ from fintally.plans.ledger import current_entries, transactions_view, validate_l
 from fintally.plans.stocks import report_periods
 from fintally.plans.workbooks import forecast_remainder, ledger_entries
 from fintally.session import new_run_dir
-from fintally.sinks.partitions import read_ledger, replace_book_years, write_ledger
+from fintally.sinks.partitions import columns_of, read_ledger, replace_book_years, write_ledger
 from fintally.sinks.store import exists, read_snapshot, write_snapshot
 from fintally.sources.fx import DEFAULT_BASE, DEFAULT_CURRENCIES, json_fx_rates, parsed_rates
 from fintally.sources.sheets import sheet_parameters, sheet_ranges
@@ -51,14 +51,14 @@ def workbook_batch(cells: DataFrame) -> DataFrame:
 def replace_year(spark: SparkSession, ledger_root: str, batch: DataFrame) -> DataFrame:
     """Replace every (book_id, year) of ``batch`` in the ledger at ``ledger_root``; returns the ledger."""
     replace_book_years(spark, ledger_root, batch.select(
-        *[c.split(" ")[0] for c in YEAR_LEDGER_SCHEMA.split(", ")], "year"), YEAR_LEDGER_SCHEMA)
+        *columns_of(YEAR_LEDGER_SCHEMA), "year"), YEAR_LEDGER_SCHEMA)
     return read_ledger(spark, ledger_root, YEAR_LEDGER_SCHEMA).drop("year", "book_bucket")
 
 
 def run_replace_year(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "replace_year") + "/ledger"
-    cols = [c.split(" ")[0] for c in YEAR_LEDGER_SCHEMA.split(", ")]
+    cols = columns_of(YEAR_LEDGER_SCHEMA)
     write_ledger(current_entries(t.cash_entries).select(*cols), root)
     return replace_year(spark, root, workbook_batch(t.workbook_cells))
 
@@ -149,7 +149,7 @@ def budget_workbook_load(spark: SparkSession, cells: DataFrame, root: str,
     resolved = resolve_keys(batch, chart)
     write_snapshot(resolved.filter(F.col("status") == "reject").drop("status"), f"{root}/quarantine")
     ok = (resolved.filter(F.col("status") == "ok")
-          .select(*[c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")])
+          .select(*columns_of(LEDGER_SCHEMA))
           .withColumn("year", F.year("entry_date")))
     replace_book_years(spark, f"{root}/ledger", ok, LEDGER_SCHEMA)
     anchors = upsert_balance(read_snapshot(spark, f"{root}/anchors"), sheet_parameters(cells))
@@ -160,7 +160,7 @@ def budget_workbook_load(spark: SparkSession, cells: DataFrame, root: str,
 def init_finance_store(spark: SparkSession, t: Tables, root: str) -> None:
     """Seed a store root with the chart, the current ledger and the current anchors."""
     write_snapshot(t.account_chart, f"{root}/account_chart")
-    cols = [c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")]
+    cols = columns_of(LEDGER_SCHEMA)
     write_ledger(current_entries(t.cash_entries).select(*cols), f"{root}/ledger")
     write_snapshot(current_anchors(t.balance_anchors), f"{root}/anchors")
 

@@ -18,7 +18,7 @@ def open_positions(trades: DataFrame, instruments: DataFrame, prices: DataFrame)
     books; stocks not quoted that day drop out.
     """
     cur = current_prices(prices)
-    last_day = cur.select(F.max("price_date")).scalar()
+    last_day = prices.select(F.max("price_date")).scalar()
     quoted = cur.filter(F.col("price_date") == last_day).select("stock_id", "price")
     held = (trades.filter(F.col("sell_date").isNull())
             .groupBy("book_id", "stock_id")

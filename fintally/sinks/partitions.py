@@ -21,6 +21,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fintally.sinks.store import _fs
 
 PARTITIONS = ["year", "book_bucket"]
+
+
+def columns_of(schema: str) -> list[str]:
+    """Column names of a DDL schema string (commas inside type parameters ignored)."""
+    names, depth, field = [], 0, ""
+    for ch in schema + ",":
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(field.strip().split(" ")[0])
+            field = ""
+        else:
+            field += ch
+    return names
 DEFAULT_BUCKETS = 16
 
 
@@ -52,7 +68,7 @@ def replace_book_years(spark: SparkSession, root: str, batch: DataFrame, schema:
     staged = with_partitions(batch, buckets, year="year")
     if staged.isEmpty():
         return
-    data_cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    data_cols = columns_of(schema)
     groups = staged.select("book_id", "year", "book_bucket").distinct()
     current = read_ledger(spark, root, schema)
     touched = current.join(groups.select("year", "book_bucket").distinct(), PARTITIONS, "left_semi")
@@ -64,3 +80,42 @@ def replace_book_years(spark: SparkSession, root: str, batch: DataFrame, schema:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(root))
     fs, path, _ = _fs(spark, staging)
     fs.delete(path, True)
+
+
+def replace_partitions(spark: SparkSession, root: str, rows: DataFrame, partition_by: list[str],
+                       schema: str) -> None:
+    """Swap in ``rows`` as the full content of the partitions they occupy.
+
+    ``schema`` lists all columns including the partition columns. The rows are
+    staged first (they may be computed from the table itself), then written with
+    a dynamic partition overwrite; partitions without rows stay untouched.
+    """
+    staging = f"{root.rstrip('/')}__staging-{uuid.uuid4().hex}"
+    rows.repartition(*partition_by).write.partitionBy(*partition_by).parquet(staging)
+    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
+    fs, path, _ = _fs(spark, staging)
+    fs.delete(path, True)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """A partitioned table, empty when it does not exist yet."""
+    fs, path, _ = _fs(spark, root)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
+
+
+def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
+                 partition_by: list[str], schema: str) -> None:
+    """Upsert ``updates`` by ``keys`` into the table at ``root``, rewriting only touched partitions.
+
+    Every key must always fall into the same partition. Applying the same
+    updates twice gives the same table.
+    """
+    touched = updates.select(*partition_by).distinct()
+    current = read_partitioned(spark, root, schema).join(touched, partition_by, "left_semi")
+    cols = columns_of(schema)
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    replace_partitions(spark, root, kept.select(*cols).unionByName(updates.select(*cols)),
+                       partition_by, schema)

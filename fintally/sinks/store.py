@@ -65,7 +65,11 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
                    tag: str | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``root``; returns its folder."""
     suffix = tag or uuid.uuid4().hex[:8]
-    version = f"{root.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):015d}-{suffix}"
+    stamp = int(time.time() * 1000)
+    last = current_version(df.sparkSession, root)
+    if last is not None:
+        stamp = max(stamp, int(last.rsplit("/", 1)[1][len(_PREFIX):].split("-")[0]) + 1)
+    version = f"{root.rstrip('/')}/{_PREFIX}{stamp:015d}-{suffix}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fintally.functions.amounts import int_style, signed_int
 from fintally.session import ship_by_value
@@ -69,8 +69,7 @@ def rows_until_blank(cells: DataFrame, sheets: Sequence[str], start: int, key_co
     """Rows of each sheet read downward from ``start`` until the first row without a key.
 
     A row belongs to the list when it and every row above it down to ``start``
-    has a non-empty key cell, i.e. when its row number equals ``start - 1`` plus
-    its rank among the keyed rows; later rows after a gap are ignored.
+    has a non-empty key cell; later rows after a gap are ignored.
     Columns: ``book_id, workbook, sheet, row_no`` and ``c{n}`` for each column.
     """
     rows = sheet_rows(cells, sheets, sorted(set(cols) | {key_col}), first_row=start)
@@ -78,10 +77,25 @@ def rows_until_blank(cells: DataFrame, sheets: Sequence[str], start: int, key_co
 
 
 def _until_blank(rows: DataFrame, key: str, by: Sequence[str], start: int) -> DataFrame:
-    keyed = rows.filter(F.col(key).isNotNull() & (F.col(key) != ""))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy("row_no"))
-    return (keyed.withColumn("_rank", rank)
-            .filter(F.col("row_no") == F.col("_rank") + (start - 1)).drop("_rank"))
+    """Keyed rows above the first row (from ``start``) whose key is missing or empty.
+
+    No window is needed, so one very long sheet is not sorted in a single task:
+    a keyed row whose next row has no key marks a gap at that next row (an
+    anti-join on full row addresses), ``start`` itself is a gap when it has no
+    key, and the list ends at the smallest gap of its sheet (a partial
+    aggregation, then a join of one row per list).
+    """
+    by = list(by)
+    keyed = rows.filter((F.col("row_no") >= start) & F.col(key).isNotNull() & (F.col(key) != ""))
+    addresses = keyed.select(*by, "row_no")
+    after = (addresses.withColumn("row_no", F.col("row_no") + 1)
+             .join(addresses, [*by, "row_no"], "left_anti"))
+    starts = (addresses.groupBy(*by).agg(F.min("row_no").alias("_first"))
+              .select(*by, F.when(F.col("_first") > start, F.lit(start)).alias("row_no"))
+              .filter(F.col("row_no").isNotNull()))
+    gaps = after.unionByName(starts).groupBy(*by).agg(F.min("row_no").alias("_gap"))
+    return (keyed.join(gaps, by, "inner")
+            .filter(F.col("row_no") < F.col("_gap")).drop("_gap"))
 
 
 def sheet_until_blank(cells: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, start: int = 2,

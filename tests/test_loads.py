@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fintally.plans import loads
 from fintally.plans.workbooks import ledger_entries
 from fintally.session import new_run_dir
-from fintally.sinks.partitions import read_ledger
+from fintally.sinks.partitions import columns_of, read_ledger
 from fintally.sinks.store import read_snapshot
 from fintally.sources.tables import Tables
 from tests.helpers import assert_same_as_sql, spark_rows
@@ -54,7 +54,7 @@ def test_replace_year_with_empty_batch_deletes_nothing(spark, small):
     t = Tables(spark, small)
     before = spark_rows(loads.run_replace_year(spark, small))
     root = new_run_dir(spark, "test_replace_year")
-    cols = [c.split(" ")[0] for c in loads.YEAR_LEDGER_SCHEMA.split(", ")]
+    cols = columns_of(loads.YEAR_LEDGER_SCHEMA)
     from fintally.sinks.partitions import write_ledger
     write_ledger(spark.createDataFrame(before, loads.YEAR_LEDGER_SCHEMA).select(*cols), root)
     empty = loads.workbook_batch(t.workbook_cells).limit(0)

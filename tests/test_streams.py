@@ -8,7 +8,6 @@ from fintally.plans.cashflow import cashflow_month
 from fintally.plans.ledger import transactions_view
 from fintally.plans.prices import current_prices
 from fintally.session import new_run_dir
-from fintally.sinks.store import read_snapshot
 from fintally.sources.tables import SCHEMAS, Tables
 from fintally.streaming import jobs
 from tests.helpers import spark_rows
@@ -39,7 +38,7 @@ def test_stream_cashflow_equals_batch(spark, odd):
     q = jobs.cashflow_month_stream(spark, _stream(spark, run, "cash_entries", t), t.account_chart,
                                    f"{run}/out", f"{run}/cp")
     q.awaitTermination()
-    got = jobs.month_table(read_snapshot(spark, f"{run}/out/cashflow_state", jobs.MONTH_STATE_SCHEMA))
+    got = jobs.month_table(jobs.read_month_state(spark, f"{run}/out"))
     want = cashflow_month(transactions_view(t.cash_entries, t.account_chart))
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
@@ -51,7 +50,7 @@ def test_stream_prices_equal_batch_and_restart_is_noop(spark, odd):
     for _ in range(2):
         q = jobs.current_prices_stream(spark, _stream(spark, run, "daily_prices", t), f"{run}/out", f"{run}/cp")
         q.awaitTermination()
-    got = read_snapshot(spark, f"{run}/out/prices", jobs.PRICE_SCHEMA)
+    got = jobs.read_current_prices(spark, f"{run}/out")
     assert spark_rows(got) == spark_rows(current_prices(t.daily_prices))
 
 
