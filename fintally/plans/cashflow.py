@@ -159,7 +159,7 @@ def run_cash_position(spark: SparkSession, folder: str) -> DataFrame:
     return cash_position(t.cash_entries, t.balance_anchors)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# The same results stated in SQL (DuckDB dialect) over the stored tables.
 
 _VIEW = """
 WITH cur AS (

@@ -26,7 +26,7 @@ def run_json_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return json_fx_rates(Tables(spark, folder).fx_feed)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 _PAYLOAD_OK = "(json_valid(payload) AND json_type(payload) = 'OBJECT' " \
               "AND json_type(payload, '$.rates') = 'OBJECT')"

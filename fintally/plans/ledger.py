@@ -135,7 +135,7 @@ def run_active_books_approx(spark: SparkSession, folder: str) -> DataFrame:
     return active_books(Tables(spark, folder).cash_entries)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, stating each result
+# The same results stated in SQL (DuckDB dialect) over the stored tables, stating each result
 # declaratively so that the aggregation and window rewrites above can be checked.
 
 CURRENT_LEDGER_SQL = """

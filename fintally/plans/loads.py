@@ -294,7 +294,7 @@ def run_fx_rates_load(spark: SparkSession, folder: str) -> DataFrame:
     return fx_rates_load(spark, feed, root)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 def _sql():
     from fintally.plans import ledger as _ledger, stocks as _stocks, workbooks as _wb

@@ -94,7 +94,7 @@ def run_stock_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return stock_latest_snapshot(run_stock_analysis(spark, folder), Tables(spark, folder).instruments)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 def _analysis_sql() -> str:
     from fintally.plans.stocks import STOCK_ANALYSIS_SQL

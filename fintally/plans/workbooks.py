@@ -221,7 +221,7 @@ def run_forecast_remainder(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_remainder(_cells(spark, folder))
 
 
-# Reference SQL (DuckDB dialect), stated per cell with correlated subqueries.
+# The same results stated in SQL (DuckDB dialect), stated per cell with correlated subqueries.
 
 def int_style_sql(text: str) -> str:
     """Integer-style amount in DuckDB SQL (commas deleted, leading integer, else 0)."""

@@ -66,3 +66,43 @@ def test_append_stream_matches_sequential_rule(spark):
     assert sorted((r.stock_id, str(r.price_date), str(r.price)) for r in got.collect()) == [
         (1, "2020-01-02", "10.00"), (1, "2020-01-04", "8.00"), (1, "2020-01-05", "12.00"),
         (2, "2020-01-01", "5.00")]
+
+
+def test_stream_cashflow_resumes_after_a_stop(spark, small):
+    t = Tables(spark, small)
+    run = new_run_dir(spark, "test_cashflow_resume")
+    _land(t.cash_entries, "loaded_at", f"{run}/landing", SPANS[:2])
+    first = jobs.cashflow_month_stream(spark, _stream(spark, run, "cash_entries", t), t.account_chart,
+                                       f"{run}/out", f"{run}/cp")
+    first.awaitTermination()
+    _land(t.cash_entries, "loaded_at", f"{run}/landing", SPANS[2:])
+    again = jobs.cashflow_month_stream(spark, _stream(spark, run, "cash_entries", t), t.account_chart,
+                                       f"{run}/out", f"{run}/cp")
+    again.awaitTermination()
+    got = jobs.month_table(jobs.read_month_state(spark, f"{run}/out"))
+    want = cashflow_month(transactions_view(t.cash_entries, t.account_chart))
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_replayed_batch_counts_once(spark, small):
+    """Running a batch's update twice (as after a failure before the commit) changes nothing."""
+    t = Tables(spark, small)
+    run = new_run_dir(spark, "test_cashflow_replay")
+    _land(t.cash_entries, "loaded_at", f"{run}/landing", SPANS)
+    q = jobs.cashflow_month_stream(spark, _stream(spark, run, "cash_entries", t), t.account_chart,
+                                   f"{run}/out", f"{run}/cp")
+    q.awaitTermination()
+    before = spark_rows(jobs.month_table(jobs.read_month_state(spark, f"{run}/out")))
+    # Replay the last batch: drop its commit so the restarted query runs it again.
+    import glob
+    import os
+    commits = sorted(glob.glob(f"{run.removeprefix('file:')}/cp/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    q = jobs.cashflow_month_stream(spark, _stream(spark, run, "cash_entries", t), t.account_chart,
+                                   f"{run}/out", f"{run}/cp")
+    q.awaitTermination()
+    assert spark_rows(jobs.month_table(jobs.read_month_state(spark, f"{run}/out"))) == before
