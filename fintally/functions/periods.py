@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from fintally.functions.text import strip_ws
+
 _LABEL = r"^([0-9]{4})(?:([HQ])([0-9]))?$"
 
 
 def parse_period_label(label: Column) -> dict[str, Column]:
     """Expressions for year, periods per year and number; all NULL when not accepted."""
-    norm = F.upper(F.trim(label))
+    norm = F.upper(strip_ws(label))
     year = F.regexp_extract(norm, _LABEL, 1)
     kind = F.regexp_extract(norm, _LABEL, 2)
     num = F.regexp_extract(norm, _LABEL, 3)

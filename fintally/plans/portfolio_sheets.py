@@ -116,6 +116,15 @@ def portfolio_sheets_load(spark: SparkSession, cells: DataFrame, instruments: Da
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def live_quotes_job(spark: SparkSession, pages: DataFrame, instruments: DataFrame, root: str) -> DataFrame:
+    """Parse live pages into ``{root}/live_quotes`` and list pages naming no known company in ``{root}/failed_pages``."""
+    from fintally.sources.quotes import failed_pages
+    write_snapshot(html_live_quotes(pages, instruments), f"{root}/live_quotes")
+    stored = read_snapshot(spark, f"{root}/live_quotes")
+    write_snapshot(failed_pages(pages, stored), f"{root}/failed_pages")
+    return stored
+
+
 def refresh_watchlist(watchlist: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each watched ticker's first quote (lowest page and position); NULL without a quote."""
     first = (quotes.groupBy("ticker")
@@ -126,11 +135,7 @@ def refresh_watchlist(watchlist: DataFrame, quotes: DataFrame) -> DataFrame:
 def refresh_watchlist_job(spark: SparkSession, watchlist: DataFrame, pages: DataFrame,
                           instruments: DataFrame, root: str) -> DataFrame:
     """Parse live pages, record failed pages and write the watchlist back with new prices."""
-    from fintally.sources.quotes import failed_pages
-    quotes = html_live_quotes(pages, instruments)
-    write_snapshot(quotes, f"{root}/live_quotes")
-    stored = read_snapshot(spark, f"{root}/live_quotes")
-    write_snapshot(failed_pages(pages, stored), f"{root}/failed_pages")
+    stored = live_quotes_job(spark, pages, instruments, root)
     write_snapshot(refresh_watchlist(watchlist, stored), f"{root}/watchlist")
     return read_snapshot(spark, f"{root}/watchlist")
 

@@ -213,8 +213,23 @@ def run_budget_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return budget_matrix(_cells(spark, folder))
 
 
+def forecast_rollforward_job(spark: SparkSession, cells: DataFrame, root: str,
+                             today=DEFAULT_TODAY) -> DataFrame:
+    """Roll every Forecast forward and write the workbooks' cells back with the changed values.
+
+    The rolled rows are stored first, so the written cells and the returned
+    rows come from one evaluation. Returns the stored rolled rows.
+    """
+    from fintally.sinks.store import read_snapshot, write_snapshot
+    write_snapshot(forecast_rollforward(cells, today), f"{root}/rolled")
+    rolled = read_snapshot(spark, f"{root}/rolled")
+    write_snapshot(rolled_forecast_cells(cells, rolled), f"{root}/workbook_cells")
+    return rolled
+
+
 def run_forecast_rollforward(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast_rollforward(_cells(spark, folder))
+    from fintally.session import new_run_dir
+    return forecast_rollforward_job(spark, _cells(spark, folder), new_run_dir(spark, "forecast_rollforward"))
 
 
 def run_forecast_remainder(spark: SparkSession, folder: str) -> DataFrame:
