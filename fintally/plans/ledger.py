@@ -108,8 +108,13 @@ def late_arrivals(entries: DataFrame, grace_days: int = 31) -> DataFrame:
                  F.max("loaded_at").alias("last_loaded_at")))
 
 
-def active_books(entries: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Approximate count of distinct books with actual lines per calendar month (HyperLogLog++)."""
+def active_books(entries: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate count of distinct books with actual lines per calendar month (HyperLogLog++).
+
+    A relative standard error of 1% keeps estimates well inside 5% of the exact
+    count; each month's sketch is a fixed 16K registers, merged after partial
+    aggregation, so no task ever holds a month's book ids.
+    """
     return (entries
             .filter((F.col("version_id") == REALITY) & F.col("entry_date").isNotNull())
             .groupBy(F.year("entry_date").alias("year"), F.month("entry_date").alias("month"))

@@ -309,7 +309,7 @@ UNION ALL
 SELECT book_id, entry_id, amount, version_id, entry_date, note FROM b
 """
     out["upsert_balance"] = f"""
-WITH cur AS ({_CURRENT_ANCHORS()}),
+WITH cur AS ({_current_anchors_sql()}),
 p AS ({_wb.SHEET_PARAMETERS_SQL}),
 n AS (SELECT book_id, anchor_date, arg_max(balance_boy, workbook) AS balance FROM p
       WHERE balance_boy IS NOT NULL AND anchor_date IS NOT NULL GROUP BY 1, 2)
@@ -377,7 +377,7 @@ SELECT feed_day AS rate_day, currency, rate FROM r
     return out
 
 
-def _CURRENT_ANCHORS():
+def _current_anchors_sql():
     from fintally.plans.cashflow import CURRENT_ANCHORS_SQL
     return CURRENT_ANCHORS_SQL
 
