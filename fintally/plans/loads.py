@@ -276,7 +276,11 @@ def fx_rates_load(spark: SparkSession, feed: DataFrame, root: str, today=DEFAULT
     start = F.greatest(F.coalesce(F.date_add(last, 1), F.lit(_date(floor))), F.lit(_date(floor)))
     latest = fx_day_payloads(feed, floor, today).filter(F.col("feed_day") >= start)
     rejected = latest.filter(parsed_rates(F.col("payload")).isNull()).select("feed_day", "payload")
-    rejected.write.mode("append").parquet(f"{root}/rejected")
+    listed_root = f"{root}/rejected"
+    if exists(spark, listed_root):
+        listed = spark.read.schema("feed_day date, payload string").parquet(listed_root)
+        rejected = rejected.join(listed.select("feed_day").distinct(), "feed_day", "left_anti")
+    rejected.write.mode("append").parquet(listed_root)
     rates = json_fx_rates(latest, currencies, base).select(
         F.col("feed_day").alias("rate_day"), "currency", "rate")
     rates.write.mode("append").parquet(target)

@@ -81,4 +81,5 @@ def test_fx_load_resumes_without_duplicates(spark, small):
     assert once == resumed
     again = spark_rows(loads.fx_rates_load(spark, feed, once_root))
     assert again == once
-    assert spark.read.parquet(f"{once_root}/rejected").count() >= 0
+    days = spark.read.parquet(f"{once_root}/rejected").groupBy("feed_day").count()
+    assert days.filter("count > 1").count() == 0
