@@ -104,8 +104,9 @@ def cashflow_month_stream(spark: SparkSession, entries: DataFrame, chart: DataFr
     per book and month (with row counts, so revenues and costs turn NULL again
     when a month loses its last such line), are written first to
     ``{root}/changes``; then the lines and the month sums (partitioned by year)
-    are updated. Month rows remember the last batch applied to them, so a batch
-    replayed after a failure is applied once.
+    are updated, and the yearly table ``{root}/cashflow_year`` is re-summed for
+    the touched years. Month rows remember the last batch applied to them, so a
+    batch replayed after a failure is applied once.
     """
     lines, months, changes_root = f"{root}/lines", f"{root}/cashflow_state", f"{root}/changes"
     cols = ["book_id", "entry_id", "loaded_at", "entry_date", "account_id", "version_id", "amount"]
@@ -140,6 +141,9 @@ def cashflow_month_stream(spark: SparkSession, entries: DataFrame, chart: DataFr
                        F.max("last_batch").alias("last_batch")))
         replace_partitions(spark, months, merged.select(*columns_of(MONTH_STATE_SCHEMA)),
                            ["year"], MONTH_STATE_SCHEMA)
+        touched_months = read_partitioned(spark, months, MONTH_STATE_SCHEMA).join(years, "year", "left_semi")
+        replace_partitions(spark, f"{root}/cashflow_year", year_table(month_table(touched_months)),
+                           ["year"], YEAR_SCHEMA)
 
     return (entries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -155,6 +159,23 @@ def _newer(spark: SparkSession, lines: str, latest: DataFrame) -> DataFrame:
             .drop("_stored_at"))
 
 
+YEAR_SCHEMA = ("book_id bigint, cashflow bigint, revenues bigint, costs bigint, "
+               + ", ".join(f"{c.lower()} bigint" for c in CATEGORIES) + ", year int")
+
+
+def year_table(monthly: DataFrame) -> DataFrame:
+    """Yearly sums of the monthly report (revenues or costs NULL only when NULL every month)."""
+    names = ["cashflow", "revenues", "costs"] + [c.lower() for c in CATEGORIES]
+    return (monthly.groupBy("book_id", "year").agg(*[F.sum(m).cast("bigint").alias(m) for m in names])
+            .select("book_id", *names, "year"))
+
+
+def read_year_table(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly cash-flow table kept by ``cashflow_month_stream``."""
+    t = read_partitioned(spark, f"{root}/cashflow_year", YEAR_SCHEMA)
+    return t.select("book_id", "year", *[c for c in t.columns if c not in ("book_id", "year")])
+
+
 def read_month_state(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, f"{root}/cashflow_state", MONTH_STATE_SCHEMA)
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fintally.plans.cashflow import cashflow_month
+from fintally.plans.cashflow import cashflow_month, cashflow_year
 from fintally.plans.ledger import transactions_view
 from fintally.plans.prices import current_prices
 from fintally.session import new_run_dir
@@ -41,6 +41,8 @@ def test_stream_cashflow_equals_batch(spark, odd):
     got = jobs.month_table(jobs.read_month_state(spark, f"{run}/out"))
     want = cashflow_month(transactions_view(t.cash_entries, t.account_chart))
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    years = jobs.read_year_table(spark, f"{run}/out")
+    assert spark_rows(years) == spark_rows(cashflow_year(want).select(*years.columns))
 
 
 def test_stream_prices_equal_batch_and_restart_is_noop(spark, odd):
