@@ -140,9 +140,53 @@ def run_balance_month(spark: SparkSession, folder: str) -> DataFrame:
     return balance_month(t.cash_entries, t.balance_anchors)
 
 
+def monthly_statement(entries: DataFrame, chart: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The monthly statement in one pass over the ledger.
+
+    The ledger is reduced to current lines once; chart accounts are tagged by a
+    left join, so reported totals (chart accounts only) and the full flow come
+    from the same daily and monthly aggregations. A month appears when it has a
+    chart line (cash-flow columns) or its book has an anchor (balance columns).
+    """
+    current = (lean_current_entries(entries)
+               .filter(F.col("entry_date").isNotNull()
+                       & F.col("version_id").isin(REALITY, FORECAST)))
+    names = chart.select("account_id", "type_name").withColumn("_known", F.lit(1))
+    amount, known = F.col("amount"), F.col("_known") == 1
+    daily = (current.join(names, "account_id", "left")
+             .groupBy("book_id", "entry_date")
+             .agg(F.sum("amount").alias("_all"),
+                  F.sum(F.when(known, amount)).alias("_reported"),
+                  F.count(F.when(known, 1)).alias("_n_reported"),
+                  F.sum(F.when(F.col("type_name") == "Revenue", amount)).alias("_rev"),
+                  F.sum(F.when(F.col("type_name") == "Cost", amount)).alias("_cost")))
+    anchored = daily.join(book_anchor(anchors), "book_id", "left")
+    monthly = (anchored
+               .groupBy("book_id", F.year("entry_date").alias("year"), F.month("entry_date").alias("month"))
+               .agg(F.sum("_all").alias("cashflow_all"), F.sum("_reported").alias("_reported"),
+                    F.sum("_n_reported").alias("_n_reported"), F.sum("_rev").alias("revenues"),
+                    F.sum("_cost").alias("costs"),
+                    F.sum(F.when(F.col("entry_date") < F.col("anchor_date"), F.col("_all")).otherwise(0))
+                    .alias("_before"),
+                    F.first("balance", ignorenulls=True).alias("_b")))
+    book = Window.partitionBy("book_id")
+    running = book.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    eop = (F.col("_b") + F.sum("cashflow_all").over(running) - F.sum("_before").over(book)).cast("bigint")
+    reported = F.col("_n_reported") > 0
+    return (monthly.withColumn("balance_eop", eop)
+            .filter(reported | F.col("_b").isNotNull())
+            .select("book_id", "year", "month",
+                    F.when(reported, F.col("revenues")).alias("revenues"),
+                    F.when(reported, F.col("costs")).alias("costs"),
+                    F.when(reported, F.col("_reported")).cast("bigint").alias("cashflow_reported"),
+                    (F.col("balance_eop") - F.col("cashflow_all")).alias("balance_bop"),
+                    F.when(F.col("_b").isNotNull(), F.col("cashflow_all")).cast("bigint").alias("cashflow_all"),
+                    "balance_eop"))
+
+
 def run_book_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
-    return book_monthly_statement(run_cashflow_month(spark, folder),
-                                  run_balance_month(spark, folder))
+    t = Tables(spark, folder)
+    return monthly_statement(t.cash_entries, t.account_chart, t.balance_anchors)
 
 
 def run_budget_variance_month(spark: SparkSession, folder: str) -> DataFrame:
