@@ -18,7 +18,7 @@ from fintally.functions.text import strip_ws
 from fintally.operators.dimensions import new_dimension_members, resolve_keys
 from fintally.operators.watermark import append_after_watermark, missing_days
 from fintally.plans.cashflow import balance_month, cashflow_month, cashflow_year, current_anchors
-from fintally.plans.ledger import current_entries, transactions_view, validate_ledger
+from fintally.plans.ledger import current_entries, lean_current_entries, transactions_view, validate_ledger
 from fintally.plans.stocks import report_periods
 from fintally.plans.workbooks import forecast_remainder, ledger_entries
 from fintally.session import new_run_dir
@@ -191,14 +191,18 @@ def run_ledger_validation(spark: SparkSession, folder: str) -> DataFrame:
 def cashflow_reports_build(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Rebuild the monthly and yearly cash-flow tables and the monthly balance table.
 
-    The yearly table is summed from the stored monthly table, so the two agree
-    by construction. Returns the stored monthly table.
+    The load log is reduced to its current lines once and stored (without
+    notes); the monthly and balance tables are built from that smaller table,
+    and the yearly table is summed from the stored monthly table, so the two
+    agree by construction. Returns the stored monthly table.
     """
-    write_snapshot(cashflow_month(transactions_view(t.cash_entries, t.account_chart, with_note=False)),
+    write_snapshot(lean_current_entries(t.cash_entries), f"{root}/current_ledger")
+    current = read_snapshot(spark, f"{root}/current_ledger")
+    write_snapshot(cashflow_month(transactions_view(current, t.account_chart, with_note=False)),
                    f"{root}/cashflow_month")
     monthly = read_snapshot(spark, f"{root}/cashflow_month")
     write_snapshot(cashflow_year(monthly), f"{root}/cashflow_year")
-    write_snapshot(balance_month(t.cash_entries, t.balance_anchors), f"{root}/balance_month")
+    write_snapshot(balance_month(current, t.balance_anchors), f"{root}/balance_month")
     return monthly
 
 

@@ -83,3 +83,11 @@ def test_fx_load_resumes_without_duplicates(spark, small):
     assert again == once
     days = spark.read.parquet(f"{once_root}/rejected").groupBy("feed_day").count()
     assert days.filter("count > 1").count() == 0
+
+
+def test_report_rebuild_writes_all_three_tables(spark, odd):
+    from fintally.plans.cashflow import MONTHLY_BALANCE_SQL, YEARLY_CASHFLOW_SQL
+    root = new_run_dir(spark, "test_reports")
+    loads.cashflow_reports_build(spark, Tables(spark, odd), root)
+    assert_same_as_sql(read_snapshot(spark, f"{root}/cashflow_year"), odd, YEARLY_CASHFLOW_SQL)
+    assert_same_as_sql(read_snapshot(spark, f"{root}/balance_month"), odd, MONTHLY_BALANCE_SQL)
