@@ -28,3 +28,23 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_filters_reach_the_scan(spark, small):
     plan = _plan(macro.run_csv_index_series(spark, small))
     assert "PushedFilters: [" in plan and "StringStartsWith(file_name,px_)" in plan.replace(" ", "")
+
+
+def test_no_cartesian_products_anywhere(spark, small):
+    from fintally.plans import fx, ledger, portfolio, prices, signals, workbooks
+    readers = [ledger.run_ledger_current_entries, ledger.run_transactions_view,
+               ledger.run_ledger_late_arrivals, ledger.run_active_books_approx,
+               cashflow.run_cashflow_month, cashflow.run_cashflow_year, cashflow.run_balance_month,
+               cashflow.run_budget_variance_month, cashflow.run_cash_position, cashflow.run_current_anchors,
+               prices.run_current_prices, prices.run_split_adjusted_prices, fx.run_json_fx_rates,
+               stocks.run_asof_reports, stocks.run_trailing_four_quarters, stocks.run_fx_conversion,
+               stocks.run_valuation_ratios, stocks.run_forward_dividends, stocks.run_total_return,
+               stocks.run_dividend_yield, signals.run_valuation_bands, signals.run_valuation_signal,
+               signals.run_stock_latest_snapshot, portfolio.run_open_positions, portfolio.run_portfolio,
+               macro.run_index_gdp_asof, macro.run_index_gdp_current, macro.run_index_gdp_report,
+               macro.run_index_gdp_quantiles_approx, workbooks.run_sheet_ranges,
+               workbooks.run_sheet_until_blank, workbooks.run_sheet_parameters, workbooks.run_parse_amounts,
+               workbooks.run_ledger_entries, workbooks.run_budget_matrix, workbooks.run_forecast_remainder]
+    for fn in readers:
+        plan = _plan(fn(spark, small))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
