@@ -81,3 +81,12 @@ def test_signal_placement(spark):
     assert [r[0] for r in out] == [Decimal("1.00"), Decimal("0.00"), Decimal("-1.00"), Decimal("1.50")]
     same = spark.createDataFrame([(Decimal("-5"),)], "c decimal(18,2)")
     assert same.select(signals.placement(F.col("c"), F.col("c"), F.col("c"))).collect()[0][0] is None
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_analysis_keeps_one_row_per_current_price(spark, request, which):
+    folder = request.getfixturevalue(which)
+    analysis = stocks.run_stock_analysis(spark, folder)
+    keys = prices.run_current_prices(spark, folder).select("stock_id", F.col("price_date").alias("b_date"))
+    assert analysis.count() == keys.count() == analysis.select("stock_id", "b_date").distinct().count()
+    assert analysis.join(keys, ["stock_id", "b_date"], "left_anti").count() == 0
