@@ -38,3 +38,14 @@ def test_live_pages_and_watchlist(spark):
     assert [r.page_id for r in failed_pages(pages, quotes).collect()] == [2]
     watch = {r.ticker: r.price for r in refresh_watchlist(inst.select("ticker"), quotes).collect()}
     assert watch == {"ACME": Decimal("10.50"), "BETA": None}
+
+
+def test_daily_page_keeping_the_prefix(spark):
+    # A page made up for the test whose codes are the full tickers.
+    html = ("<tbody><tr><td>1</td><td>BAAACME</td><td>x</td><td>5,00</td></tr>"
+            "<tr><td>2</td><td>ACME</td><td>x</td><td>6,00</td></tr></tbody>")
+    pages = spark.createDataFrame([(dt.date(2020, 1, 2), html)], "quote_day date, html string")
+    inst = spark.createDataFrame(INSTRUMENTS + [(3, "BAAACME", "Full code", "M1", 1, "CZK", dt.date(2000, 1, 1))],
+                                 SCHEMA)
+    got = sorted((r.ticker, r.price) for r in html_daily_quotes(pages, inst, prefix="").collect())
+    assert got == [("ACME", Decimal("6.00")), ("BAAACME", Decimal("5.00"))]
