@@ -47,3 +47,33 @@ def encode_texts(tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
 def crc32_of_ids(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(np.ascontiguousarray(ids, dtype="<u4").tobytes())
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once per task."""
+
+    def __missing__(self, word: str) -> int:
+        import xxhash
+
+        if len(self) > 1_000_000:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words; a shorter text is a single run."""
+    if not len(words):
+        return words
+    size = min(size, len(words))
+    total = np.zeros(len(words) - size + 1, dtype=np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k:len(words) - size + 1 + k]
+    return mix(total)
