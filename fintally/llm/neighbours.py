@@ -21,7 +21,7 @@ SAMPLE_ROWS = 6000
 GRAPH_NEIGHBOURS = 10
 PARTITION_ROWS = 2000
 MAX_PARTITIONS = 256
-PROBED_SHARE, LEAST_PROBES = 0.25, 4
+PROBED_SHARE, LEAST_PROBES = 0.7, 4
 ROW_SHARE, QUERY_SHARE = 20_000, 2_000
 
 
