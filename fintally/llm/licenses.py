@@ -59,8 +59,7 @@ def best_template(text: Column, templates: dict[str, list[str]], likeness: float
             for name, own in phrases]))
 
     sentences = F.filter(F.split(text, r"\n|(?<=\p{L})[.!?;]\s"), lambda s: s.rlike(CUE))
-    best = F.array_max(F.transform(sentences, scores))
-    return F.when(best["score"] >= likeness, best)
+    return F.array_max(F.filter(F.transform(sentences, scores), lambda best: best["score"] >= likeness))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",

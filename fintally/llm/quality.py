@@ -28,22 +28,25 @@ Rule = tuple[tuple[int, bool, float], ...]  # (statistic, whether at most, thres
 def with_statistics(docs: DataFrame, text_col: str = "text", name: str = "statistics") -> DataFrame:
     """Add an array of statistics of the whole text; a null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words, lines = F.col("_words"), F.col("_lines")
     chars = F.greatest(F.length(text), F.lit(1))
-    n_words = F.greatest(F.size(words), F.lit(1))
 
     def per(pattern: str, whole: Column) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / whole
 
-    return (docs.withColumn("_words", F.split(text, r"\s+")).withColumn("_lines", F.split(text, "\n"))
-            .withColumn(name, F.array(
-                F.log1p(n_words.cast("double")), chars / n_words,
-                F.size(F.array_distinct(words)) / n_words,
-                F.size(F.array_distinct(lines)) / F.size(lines), n_words / F.size(lines),
-                per(r"\p{Lu}", chars), per(r"\p{N}", chars), per(r"[.,;:?'\"()-]", n_words),
-                per(r"[^\p{L}\p{N}\s.,;:?'\"()-]", chars), per(r"(?<!\S)\p{L}{1,3}(?!\S)", n_words),
-                per(r"[.?!](?=\s|$)", n_words)))
-            .drop("_words", "_lines"))
+    def statistics(parts: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
+        n_words = F.greatest(F.size(words), F.lit(1))
+        return F.array(
+            F.log1p(n_words.cast("double")), chars / n_words,
+            F.size(F.array_distinct(words)) / n_words,
+            F.size(F.array_distinct(lines)) / F.size(lines), n_words / F.size(lines),
+            per(r"\p{Lu}", chars), per(r"\p{N}", chars), per(r"[.,;:?'\"()-]", n_words),
+            per(r"[^\p{L}\p{N}\s.,;:?'\"()-]", chars), per(r"(?<!\S)\p{L}{1,3}(?!\S)", n_words),
+            per(r"[.?!](?=\s|$)", n_words))
+
+    # As the variable of a lambda, a text is split once, also where a filter on the result is pushed down.
+    parts = F.struct(F.split(text, r"\s+").alias("words"), F.split(text, "\n").alias("lines"))
+    return docs.withColumn(name, F.transform(F.array(parts), statistics)[0])
 
 
 def _paths(node, path: Rule = ()) -> list[Rule]:
@@ -76,15 +79,20 @@ def fit_rules(samples: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     if not rules:
         return math.log((good + 1) / (bad + 1)), []
     held = F.array(*[_holds(rule, F.col("statistics")) for rule in rules])
-    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False).fit(
-        samples.select("label", array_to_vector(held).alias("features")))
+    held_rules = store(samples.select("label", held.alias("held")).coalesce(2), "quality-rules")
+    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=40).fit(
+        held_rules.select("label", array_to_vector("held").alias("features")))
     return model.intercept, [(r, float(w)) for r, w in zip(rules, model.coefficients, strict=True) if w]
 
 
 def score_column(intercept: float, rules: list[tuple[Rule, float]], statistics: Column) -> Column:
     """The ensemble as a column expression between 0 and 1."""
-    total = reduce(Column.__add__, [_holds(rule, statistics) * weight for rule, weight in rules], F.lit(intercept))
-    return 1 / (1 + F.exp(-total))
+    def score(values: Column) -> Column:
+        total = reduce(Column.__add__, [_holds(rule, values) * weight for rule, weight in rules], F.lit(intercept))
+        return 1 / (1 + F.exp(-total))
+
+    # As the variable of a lambda, the statistics are computed once and not again for each rule.
+    return F.transform(F.array(statistics), score)[0]
 
 
 def held_out(id_col: str = "doc_id") -> Column:
