@@ -159,6 +159,7 @@ def _parse_csv_files(batches):
 
     import pandas as pd
 
+    csv.field_size_limit(2**31 - 1)  # notes can be longer than the reader's default limit
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
