@@ -29,7 +29,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 6
 REGISTERS = BANDS * BAND_ROWS
 SHARE_ROWS = 4000
-ESTIMATE_SLACK = 0.2  # five standard deviations of the estimate
+# Estimates have a standard deviation of about 0.04.
+LIKELY, HELD = SIMILARITY - 0.2, SIMILARITY + 0.05
+CLOSEST = 4
 WORD = re.compile(r"\w+")
 CHUNK_SHINGLES = 1_000_000
 
@@ -97,18 +99,34 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _compare(keys: list[bytes], registers: list[bytes]) -> tuple[list[tuple[bytes, bytes]], list[int]]:
-    """Likely pairs of a share, each with one of its leaders, and the leaders."""
+    """Likely pairs of a share that join up all that is alike, and the leaders.
+
+    A leader is paired with the likely rows that no earlier leader holds, and holds
+    those surely alike. Every row of a later leader is then paired with the few
+    rows most like it under each earlier one, so that a group of many near copies gives
+    pairs in proportion to its size.
+    """
     values = np.frombuffer(b"".join(registers), dtype=np.uint8).reshape(-1, REGISTERS)
-    waiting, pairs, leaders = np.ones(len(keys), dtype=bool), [], []
+    held_by, pairs, leaders = np.full(len(keys), -1), [], []
     for i in range(len(keys)):
-        if waiting[i]:
+        if held_by[i] < 0:
             alike = (values == values[i]).mean(axis=1)
-            waiting[alike >= 1 - ESTIMATE_SLACK / 2] = False
-            waiting[i] = False
+            pairs += [(i, j) for j in np.flatnonzero((held_by < 0) & (alike >= LIKELY)) if j != i]
+            held_by[(held_by < 0) & (alike >= HELD)] = len(leaders)
+            held_by[i] = len(leaders)
             leaders.append(i)
-            pairs += [(min(keys[i], keys[j]), max(keys[i], keys[j]))
-                      for j in np.flatnonzero(alike >= SIMILARITY - ESTIMATE_SLACK) if j != i]
-    return pairs, leaders
+    order = np.argsort(held_by, kind="stable")
+    values, begins = values[order], np.searchsorted(held_by[order], np.arange(len(leaders)))
+    for at in range(begins[1] if len(leaders) > 1 else len(keys), len(keys)):
+        earlier = begins[:held_by[order[at]]]
+        alike = (values[:begins[len(earlier)]] == values[at]).mean(axis=1)
+        likely = np.flatnonzero(alike >= LIKELY)
+        likely = likely[np.argsort(-alike[likely], kind="stable")]
+        leader = np.searchsorted(earlier, likely, side="right")
+        by_leader = np.argsort(leader, kind="stable")
+        place = np.arange(len(likely)) - np.searchsorted(leader[by_leader], leader[by_leader])
+        pairs += [(order[at], order[j]) for j in likely[by_leader[place < CLOSEST]]]
+    return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs], leaders
 
 
 def _compare_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,7 +218,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row per document: ``id_col``, group_id (smallest id of the group), group_size, n_links.
 
     Texts with the same words in the same order are one class; n_links counts the
-    verified links of that class to other classes. Null, empty and wordless texts
+    verified links that join that class to others; in a large group of near copies
+    they are enough to join it, not all there are. Null, empty and wordless texts
     form one class. A row with a null id belongs to its group like any other; a
     group of null ids alone has a null group_id. Repeated ids keep their rows.
     """
