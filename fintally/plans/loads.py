@@ -151,7 +151,9 @@ def budget_workbook_load(spark: SparkSession, cells: DataFrame, root: str,
     ok = (resolved.filter(F.col("status") == "ok")
           .select(*columns_of(LEDGER_SCHEMA))
           .withColumn("year", F.year("entry_date")))
-    replace_book_years(spark, f"{root}/ledger", ok, LEDGER_SCHEMA)
+    # A book-year whose lines are all rejected is replaced too.
+    loaded = batch.select("book_id", F.year("entry_date").alias("year"))
+    replace_book_years(spark, f"{root}/ledger", ok, LEDGER_SCHEMA, book_years=loaded)
     anchors = upsert_balance(read_snapshot(spark, f"{root}/anchors"), sheet_parameters(cells))
     write_snapshot(anchors, f"{root}/anchors")
     return batch
@@ -313,6 +315,7 @@ WITH cur AS ({_ledger.CURRENT_LEDGER_SQL}),
 b AS ({_wb.LEDGER_ENTRIES_SQL})
 SELECT book_id, entry_id, amount, version_id, entry_date, note FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.book_id = cur.book_id AND year(b.entry_date) = year(cur.entry_date))
+  AND NOT EXISTS (SELECT 1 FROM b WHERE cur.entry_date IS NULL AND b.book_id = cur.book_id AND b.entry_id = cur.entry_id)
 UNION ALL
 SELECT book_id, entry_id, amount, version_id, entry_date, note FROM b
 """

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fintally.functions.amounts import plain_number
 from fintally.functions.text import strip_ws
-from fintally.operators.dimensions import update_dimension
+from fintally.operators.dimensions import consecutive_ids, update_dimension
 from fintally.operators.watermark import append_after_watermark
 from fintally.plans.stocks import report_periods
 from fintally.sinks.store import exists, read_snapshot, write_snapshot
@@ -28,6 +28,11 @@ def _day(text: Column) -> Column:
     return F.try_to_timestamp(strip_ws(text), F.lit("d.M.yyyy")).cast("date")
 
 
+def _number(text: Column, precision: int, scale: int) -> Column:
+    """A number whose thousands may be set off by commas (``'1,234.50'``)."""
+    return plain_number(F.replace(text, F.lit(","), F.lit("")), precision, scale)
+
+
 def _blank(text: Column) -> Column:
     return text.isNull() | (strip_ws(text) == "")
 
@@ -42,13 +47,13 @@ def trade_lots(cells: DataFrame, instruments: DataFrame) -> DataFrame:
     sold = ~_blank(F.col("c15"))
     return (rows.join(ids, "c1", "left")
             .select("book_id", "row_no", "stock_id",
-                    strip_ws(F.col("c4")).try_cast("int").alias("quantity"),
+                    _thousands(F.col("c4")).try_cast("int").alias("quantity"),
                     _day(F.col("c2")).alias("buy_date"),
-                    plain_number(F.col("c3"), 10, 2).alias("buy_price"),
-                    plain_number(F.col("c5"), 10, 2).alias("buy_charge"),
+                    _number(F.col("c3"), 10, 2).alias("buy_price"),
+                    _number(F.col("c5"), 10, 2).alias("buy_charge"),
                     F.when(sold, _day(F.col("c15"))).alias("sell_date"),
-                    F.when(sold, plain_number(F.col("c16"), 10, 2)).alias("sell_price"),
-                    F.when(sold, plain_number(F.col("c17"), 10, 2)).alias("sell_charge")))
+                    F.when(sold, _number(F.col("c16"), 10, 2)).alias("sell_price"),
+                    F.when(sold, _number(F.col("c17"), 10, 2)).alias("sell_charge")))
 
 
 def dividend_records(cells: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -56,13 +61,13 @@ def dividend_records(cells: DataFrame, instruments: DataFrame) -> DataFrame:
     rows = (sheet_rows(cells, [DIVIDENDS], [1, 2, 3, 4, 5, 6], first_row=2)
             .filter(~_blank(F.col("c1"))))
     ids = instruments.select(F.col("ticker").alias("c1"), "stock_id")
-    tax = plain_number(F.col("c4"), 20, 6) / 100
+    tax = _number(F.col("c4"), 20, 6) / 100
     return (rows.join(ids, "c1", "left")
             .select("row_no", "stock_id", _day(F.col("c2")).alias("record_day"),
-                    plain_number(F.col("c3"), 8, 2).alias("gross_amount"),
+                    _number(F.col("c3"), 8, 2).alias("gross_amount"),
                     F.round(tax, 2).cast("decimal(4,2)").alias("tax_rate"),
-                    F.when(~_blank(F.col("c5")), plain_number(F.col("c5"), 8, 2)).alias("fx_rate"),
-                    plain_number(F.col("c6"), 8, 2).alias("net_amount")))
+                    F.when(~_blank(F.col("c5")), _number(F.col("c5"), 8, 2)).alias("fx_rate"),
+                    _number(F.col("c6"), 8, 2).alias("net_amount")))
 
 
 def _thousands(text: Column) -> Column:
@@ -92,13 +97,24 @@ def analysis_sheet_rows(cells: DataFrame) -> DataFrame:
                        F.coalesce(F.col("c14"), F.lit("")).alias("currency_text"))
 
 
+def new_instruments(spark: SparkSession, cells: DataFrame, instruments: DataFrame) -> DataFrame:
+    """(stock_id, ticker) of Analysis tickers that ``instruments`` lacks, with ids after its largest."""
+    unseen = (analysis_sheet_rows(cells).select("ticker").distinct()
+              .join(instruments.select("ticker"), "ticker", "left_anti"))
+    start = instruments.agg(F.coalesce(F.max("stock_id"), F.lit(0)).alias("base"))
+    return consecutive_ids(spark, unseen, "ticker", start, "stock_id").select("stock_id", "ticker")
+
+
 def portfolio_sheets_load(spark: SparkSession, cells: DataFrame, instruments: DataFrame,
                           root: str) -> DataFrame:
     """Full refresh of trades, dividends, reports and instrument attributes under ``root``.
 
-    Each table is replaced as a new snapshot version. Returns one row per table
-    with the number of rows it now holds.
+    Tickers that only the Analysis sheet lists are registered first. Each table is
+    replaced as a new snapshot version. Returns one row per table with the number
+    of rows it now holds.
     """
+    write_snapshot(new_instruments(spark, cells, instruments), f"{root}/new_instruments")
+    instruments = instruments.unionByName(read_snapshot(spark, f"{root}/new_instruments"), allowMissingColumns=True)
     updated = update_dimension(instruments, analysis_sheet_rows(cells))
     attrs = instruments.drop("shares", "report_currency").join(
         updated.select("stock_id", "shares", "report_currency"), "stock_id", "left")

@@ -3,8 +3,8 @@
 The ledger is stored as Parquet partitioned by ``year`` (of the entry date) and
 ``book_bucket`` (a hash of the book id), so the number of folders stays fixed
 however many books there are; choose ``buckets`` so that one year of one bucket
-is a few hundred megabytes (rows are clustered by partition before writing, so
-each partition folder is written by one task). Replacing a set of (book, year) groups touches
+is a few hundred megabytes (rows are clustered by partition before writing, and
+a large partition is spread over several tasks). Replacing a set of (book, year) groups touches
 only the partitions holding them: their current rows are read (partition
 pruning keeps the rest unread), the replaced books' rows are dropped, the new
 rows added, the result staged, and the staged partitions swapped in with a
@@ -49,34 +49,52 @@ def with_partitions(df: DataFrame, buckets: int = DEFAULT_BUCKETS, year: str | N
 
 def write_ledger(df: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the ledger table at ``root`` from ``df``."""
-    (with_partitions(df, buckets).repartition(*PARTITIONS)
+    (_clustered(with_partitions(df, buckets), PARTITIONS)
      .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(root))
 
 
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of a partition together, a large partition spread over several tasks and files."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
+def _stored_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, year int, book_bucket int").parquet(root)
+
+
 def read_ledger(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The ledger with its partition columns; ``schema`` lists the data columns."""
-    return spark.read.schema(f"{schema}, year int, book_bucket int").parquet(root)
+    return _stored_rows(spark, root, schema).dropna("all", subset=columns_of(schema))
 
 
 def replace_book_years(spark: SparkSession, root: str, batch: DataFrame, schema: str,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace in the ledger every (book_id, year) present in ``batch``.
+                       buckets: int = DEFAULT_BUCKETS, book_years: DataFrame | None = None) -> None:
+    """Replace in the ledger every (book_id, year) of ``book_years``, by default those in ``batch``.
 
     ``batch`` carries the data columns of ``schema`` plus ``year``, the year the
-    rows belong to. Rows of other book-years, including NULL-dated rows, stay.
+    rows belong to. Rows of other book-years stay, and so do undated rows, except
+    that a line of the batch takes the place of an undated line with its id.
     """
     staged = with_partitions(batch, buckets, year="year")
-    if staged.isEmpty():
+    groups = with_partitions((batch if book_years is None else book_years).select("book_id", "year"),
+                             buckets, year="year").distinct()
+    if groups.isEmpty():
         return
-    data_cols = columns_of(schema)
-    groups = staged.select("book_id", "year", "book_bucket").distinct()
+    columns = [*columns_of(schema), *PARTITIONS]
     current = read_ledger(spark, root, schema)
-    touched = current.join(groups.select("year", "book_bucket").distinct(), PARTITIONS, "left_semi")
-    kept = touched.join(groups.select("book_id", "year"), ["book_id", "year"], "left_anti")
-    merged = kept.select(*data_cols, *PARTITIONS).unionByName(staged.select(*data_cols, *PARTITIONS))
+    places = groups.select(*PARTITIONS).distinct()
+    dated = (current.join(places, PARTITIONS, "left_semi")
+             .join(groups.select("book_id", "year"), ["book_id", "year"], "left_anti"))
+    undated = (current.filter(F.col("year").isNull())
+               .join(places.select("book_bucket").distinct(), "book_bucket", "left_semi")
+               .join(staged.select("book_id", "entry_id"), ["book_id", "entry_id"], "left_anti"))
+    merged = dated.select(*columns).unionByName(undated.select(*columns)).unionByName(staged.select(*columns))
+    # Only partitions with rows are swapped in, so each gets a row of nulls, which readers pass over.
+    touched = places.unionByName(places.withColumn("year", F.lit(None).cast("int"))).distinct()
+    merged = merged.unionByName(touched, allowMissingColumns=True)
     staging = f"{root.rstrip('/')}__staging-{uuid.uuid4().hex}"
-    merged.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(staging)
-    (read_ledger(spark, staging, schema).write.mode("overwrite")
+    _clustered(merged, PARTITIONS).write.partitionBy(*PARTITIONS).parquet(staging)
+    (_stored_rows(spark, staging, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(root))
     fs, path, _ = _fs(spark, staging)
     fs.delete(path, True)
@@ -91,7 +109,7 @@ def replace_partitions(spark: SparkSession, root: str, rows: DataFrame, partitio
     a dynamic partition overwrite; partitions without rows stay untouched.
     """
     staging = f"{root.rstrip('/')}__staging-{uuid.uuid4().hex}"
-    rows.repartition(*partition_by).write.partitionBy(*partition_by).parquet(staging)
+    _clustered(rows, partition_by).write.partitionBy(*partition_by).parquet(staging)
     (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
     fs, path, _ = _fs(spark, staging)

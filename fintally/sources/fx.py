@@ -16,12 +16,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 DEFAULT_CURRENCIES = ("EUR", "USD", "GBP")
 DEFAULT_BASE = "CZK"
 
-_RATES_SCHEMA = "struct<rates: map<string, string>>"
+_RATES_SCHEMA = "array<struct<rates: map<string, string>>>"
+_QUOTED_RATE = r'(:\s*)"[^"]*"(?=\s*[,}])'
 
 
 def parsed_rates(payload: Column) -> Column:
-    """The ``rates`` object of a payload as ``map<string, string>``; NULL when it does not parse."""
-    return F.from_json(payload, _RATES_SCHEMA, {"mode": "PERMISSIVE"}).getField("rates")
+    """The ``rates`` object of a payload as ``map<string, string>``; NULL when it does not parse.
+
+    The payload is read as the first of two array elements, so that text after
+    its object makes it invalid. A quoted rate is not a number and reads as NULL.
+    """
+    numbers_only = F.regexp_replace(payload, _QUOTED_RATE, "$1null")
+    parsed = F.from_json(F.concat(F.lit("["), numbers_only, F.lit(",{}]")), _RATES_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(F.size(parsed) == 2, parsed[0].getField("rates"))
 
 
 def base_per_unit(rate_text: Column) -> Column:

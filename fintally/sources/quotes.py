@@ -1,6 +1,6 @@
 """Quote pages: closing prices of a trading day and live quotes.
 
-A page holds one table body; each ``<tr>`` is a quote and its ``<td>`` cells are
+Each ``<tr>`` in the table bodies of a page is a quote and its ``<td>`` cells are
 read by position. Pages are parsed with JVM regular expressions on the
 executors: rows and cells are extracted as arrays and exploded, so no HTML
 parser runs per row in Python. Prices are written Czech style (space or no-break
@@ -36,8 +36,9 @@ def cell_text(html: Column) -> Column:
 
 
 def body_rows(html: Column) -> Column:
-    """The ``<tr>`` contents of the page's table body, in order."""
-    return F.regexp_extract_all(F.regexp_extract(html, _TBODY, 1), F.lit(_ROW), 1)
+    """The ``<tr>`` contents of all table bodies of the page, in order."""
+    bodies = F.regexp_extract_all(html, F.lit(_TBODY), 1)
+    return F.flatten(F.transform(bodies, lambda body: F.regexp_extract_all(body, F.lit(_ROW), 1)))
 
 
 def row_cells(row: Column) -> Column:
@@ -53,7 +54,7 @@ def html_daily_quotes(pages: DataFrame, instruments: DataFrame, prefix: str = "B
     rows = pages.select("quote_day", F.explode(body_rows(F.col("html"))).alias("_row"))
     cells = rows.select("quote_day", row_cells(F.col("_row")).alias("_c"))
     code = strip_ws(cell_text(F.try_element_at("_c", F.lit(2))))
-    ticker = F.when(code.startswith(prefix), F.substring(code, len(prefix) + 1, 1 << 20)).otherwise(code)
+    ticker = F.when(code.startswith(prefix), F.substr(code, F.lit(len(prefix) + 1))).otherwise(code)
     quotes = cells.select("quote_day", ticker.alias("ticker"),
                           czech_style(cell_text(F.try_element_at("_c", F.lit(4)))).alias("price"))
     known = instruments.select("ticker").distinct()
@@ -64,7 +65,7 @@ def html_live_quotes(pages: DataFrame, instruments: DataFrame) -> DataFrame:
     """Live quotes from pages ``(page_id, html)``: company name in the first cell's link, price in the third.
 
     Names match instruments' company names exactly (case and spacing matter).
-    ``position`` is the 1-based row of the table body.
+    ``position`` is the 1-based row, counted through all table bodies of the page.
     """
     rows = pages.select("page_id", F.posexplode(body_rows(F.col("html"))).alias("_pos", "_row"))
     cells = rows.select("page_id", (F.col("_pos") + 1).alias("position"),

@@ -86,11 +86,15 @@ def _month_deltas(changes: DataFrame, chart: DataFrame) -> DataFrame:
 
 def month_table(state: DataFrame) -> DataFrame:
     """The monthly cash-flow report from the stored running sums and row counts."""
-    return state.filter(F.col("rows_n") > 0).select(
+    return _months_with_counts(state).filter(F.col("rows_n") > 0).drop("rows_n")
+
+
+def _months_with_counts(state: DataFrame) -> DataFrame:
+    return state.select(
         "book_id", "year", "month", "cashflow",
         F.when(F.col("rev_n") > 0, F.col("rev_sum")).alias("revenues"),
         F.when(F.col("cost_n") > 0, F.col("cost_sum")).alias("costs"),
-        *[c.lower() for c in CATEGORIES])
+        *[c.lower() for c in CATEGORIES], "rows_n")
 
 
 def cashflow_month_stream(spark: SparkSession, entries: DataFrame, chart: DataFrame, root: str,
@@ -142,7 +146,7 @@ def cashflow_month_stream(spark: SparkSession, entries: DataFrame, chart: DataFr
         replace_partitions(spark, months, merged.select(*columns_of(MONTH_STATE_SCHEMA)),
                            ["year"], MONTH_STATE_SCHEMA)
         touched_months = read_partitioned(spark, months, MONTH_STATE_SCHEMA).join(years, "year", "left_semi")
-        replace_partitions(spark, f"{root}/cashflow_year", year_table(month_table(touched_months)),
+        replace_partitions(spark, f"{root}/cashflow_year", year_table(_months_with_counts(touched_months)),
                            ["year"], YEAR_SCHEMA)
 
     return (entries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -160,19 +164,22 @@ def _newer(spark: SparkSession, lines: str, latest: DataFrame) -> DataFrame:
 
 
 YEAR_SCHEMA = ("book_id bigint, cashflow bigint, revenues bigint, costs bigint, "
-               + ", ".join(f"{c.lower()} bigint" for c in CATEGORIES) + ", year int")
+               + ", ".join(f"{c.lower()} bigint" for c in CATEGORIES) + ", rows_n bigint, year int")
 
 
 def year_table(monthly: DataFrame) -> DataFrame:
-    """Yearly sums of the monthly report (revenues or costs NULL only when NULL every month)."""
-    names = ["cashflow", "revenues", "costs"] + [c.lower() for c in CATEGORIES]
+    """Yearly sums of the monthly report (revenues or costs NULL only when NULL every month).
+
+    A year that lost its last line stays with a row count of 0, which replaces its old sums.
+    """
+    names = ["cashflow", "revenues", "costs"] + [c.lower() for c in CATEGORIES] + ["rows_n"]
     return (monthly.groupBy("book_id", "year").agg(*[F.sum(m).cast("bigint").alias(m) for m in names])
             .select("book_id", *names, "year"))
 
 
 def read_year_table(spark: SparkSession, root: str) -> DataFrame:
     """The yearly cash-flow table kept by ``cashflow_month_stream``."""
-    t = read_partitioned(spark, f"{root}/cashflow_year", YEAR_SCHEMA)
+    t = read_partitioned(spark, f"{root}/cashflow_year", YEAR_SCHEMA).filter(F.col("rows_n") > 0).drop("rows_n")
     return t.select("book_id", "year", *[c for c in t.columns if c not in ("book_id", "year")])
 
 
