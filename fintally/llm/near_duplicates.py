@@ -6,9 +6,11 @@ earliest one. A shingle stops as soon as its next arrival is later than all
 registers, so long texts cost little more than one arrival per shingle. Two texts
 agree in a register with the probability Jaccard similarity of their shingles.
 
-Texts that agree in a whole band meet in a bucket. A large bucket is compared in
-bounded shares whose leaders meet again. Pairs that look alike are verified on
-their full shingle sets, and the links are joined into groups.
+Texts that agree in a whole band meet in a bucket. The texts of a large bucket are
+dealt into shares, and every two shares meet in a block of their own, so that each
+pair is compared and no task grows with the bucket. All pairs that look alike are
+verified on their full shingle sets in the block of the first band they agree in,
+and the links are joined into groups.
 """
 
 from __future__ import annotations
@@ -28,10 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 6
 REGISTERS = BANDS * BAND_ROWS
-SHARE_ROWS = 4000
+SHARE_ROWS = 1000
 # Estimates have a standard deviation of about 0.04.
-LIKELY, HELD = SIMILARITY - 0.2, SIMILARITY + 0.05
-CLOSEST = 4
+LIKELY = SIMILARITY - 0.2
 WORD = re.compile(r"\w+")
 CHUNK_SHINGLES = 1_000_000
 
@@ -58,17 +59,21 @@ def prob_min_hash(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.n
 
 
 def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, key of the word sequence, band hashes, one byte per register, and the distinct shingles."""
+    """id, key of the word sequence, buckets, one byte per register, and the distinct shingles.
+
+    A bucket is the number of a band followed by the bytes of its registers.
+    """
     def chunk(ids, keys, shingles, weights) -> pd.DataFrame:
         out = pd.DataFrame({"id": ids, "key": keys})
         full = [i for i, s in enumerate(shingles) if len(s)]
         bands, registers = [None] * len(ids), [b""] * len(ids)
         if full:
             owners = prob_min_hash([shingles[i] for i in full], [weights[i] for i in full])
-            hashed = np.zeros((len(full), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+            own_bytes = mix(owners).astype(np.uint8)
+            buckets = np.zeros((len(full), BANDS), dtype=np.int64) + np.arange(BANDS)
             for row in range(BAND_ROWS):
-                hashed = mix(hashed * np.uint64(31) + owners[:, row::BAND_ROWS])
-            for i, band, own in zip(full, hashed.astype(np.int64), mix(owners).astype(np.uint8), strict=True):
+                buckets = buckets << 8 | own_bytes[:, row::BAND_ROWS]
+            for i, band, own in zip(full, buckets, own_bytes, strict=True):
                 bands[i], registers[i] = band, own.tobytes()
         out["bands"], out["registers"] = bands, registers
         out["shingles"] = [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in shingles]
@@ -98,108 +103,121 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInPandas(run, f"id {kind}, key binary, bands array<long>, registers binary, shingles binary")
 
 
-def _compare(keys: list[bytes], registers: list[bytes]) -> tuple[list[tuple[bytes, bytes]], list[int]]:
-    """Likely pairs of a share that join up all that is alike, and the leaders.
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, int, int]]]]:
+    """Rows with the places (start, left end, right start, stop) of their blocks.
 
-    A leader is paired with the likely rows that no earlier leader holds, and holds
-    those surely alike. Every row of a later leader is then paired with the few
-    rows most like it under each earlier one, so that a group of many near copies gives
-    pairs in proportion to its size.
+    Rows come sorted by block and share; a block may go on in the next batch. The
+    rows before the left end meet the later ones from the right start on.
     """
-    values = np.frombuffer(b"".join(registers), dtype=np.uint8).reshape(-1, REGISTERS)
-    held_by, pairs, leaders = np.full(len(keys), -1), [], []
-    for i in range(len(keys)):
-        if held_by[i] < 0:
-            alike = (values == values[i]).mean(axis=1)
-            pairs += [(i, j) for j in np.flatnonzero((held_by < 0) & (alike >= LIKELY)) if j != i]
-            held_by[(held_by < 0) & (alike >= HELD)] = len(leaders)
-            held_by[i] = len(leaders)
-            leaders.append(i)
-    order = np.argsort(held_by, kind="stable")
-    values, begins = values[order], np.searchsorted(held_by[order], np.arange(len(leaders)))
-    for at in range(begins[1] if len(leaders) > 1 else len(keys), len(keys)):
-        earlier = begins[:held_by[order[at]]]
-        alike = (values[:begins[len(earlier)]] == values[at]).mean(axis=1)
-        likely = np.flatnonzero(alike >= LIKELY)
-        likely = likely[np.argsort(-alike[likely], kind="stable")]
-        leader = np.searchsorted(earlier, likely, side="right")
-        by_leader = np.argsort(leader, kind="stable")
-        place = np.arange(len(likely)) - np.searchsorted(leader[by_leader], leader[by_leader])
-        pairs += [(order[at], order[j]) for j in likely[by_leader[place < CLOSEST]]]
-    return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs], leaders
-
-
-def _compare_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by bucket and share; a share may go on in the next batch."""
-    def finished(held) -> pd.DataFrame:
-        pairs, leaders = [], []
-        for (bucket, shares, _), keys, registers in held:
-            found, first = _compare(keys, registers)
-            pairs += [(None, None, a, b) for a, b in set(found)]
-            if shares > 1:
-                leaders += [(bucket, registers[i], keys[i], None) for i in first]
-        return pd.DataFrame(pairs + leaders, columns=["bucket", "registers", "a", "b"]).astype({"bucket": "Int64"})
-
-    last = None
+    def placed(rows, starts):
+        share, left, right = (rows[c].to_numpy() for c in ("share", "left", "right"))
+        for start, stop in zip(starts, [*starts[1:], len(rows)], strict=True):
+            if left[start] == right[start]:
+                yield start, stop, start, stop
+            else:
+                middle = start + int(np.searchsorted(share[start:stop], right[start]))
+                yield start, middle, middle, stop
+
+    rest = None
     for batch in batches:
-        groups = []
-        for row in zip(batch["bucket"], batch["shares"], batch["share"], batch["key"], batch["registers"], strict=True):
-            if last is None or last[0] != row[:3]:
-                if last is not None:
-                    groups.append(last)
-                last = (row[:3], [], [])
-            last[1].append(row[3])
-            last[2].append(row[4])
-        yield finished(groups)
-    if last is not None:
-        yield finished([last])
-
-
-def likely_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys that share a bucket and whose registers look alike."""
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        ids = rows[["bucket", "left", "right"]].to_numpy()
+        starts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1).tolist()] if len(rows) else [0]
+        rest = rows.iloc[starts[-1]:].reset_index(drop=True)
+        if len(starts) > 1:
+            rows = rows.iloc[:starts[-1]]
+            yield rows, list(placed(rows, starts[:-1]))
+    if rest is not None and len(rest):
+        yield rest, list(placed(rest, [0]))
+
+
+def _likely(values: np.ndarray, band: int, block: tuple[int, int, int, int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a block, each with those it meets that look like it and agree with it in no earlier band."""
+    start, left_end, right_start, stop = block
+    for i in range(start, left_end):
+        first = max(i + 1, right_start)
+        equal = values[first:stop] == values[i]
+        at = np.flatnonzero(np.count_nonzero(equal, axis=1) >= LIKELY * REGISTERS)
+        if len(at):
+            at = at[equal[at].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band]
+            if len(at):
+                yield i, at + first
+
+
+def _registers_and_bands(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(b"".join(rows["registers"]), dtype=np.uint8).reshape(-1, REGISTERS)
+    return values, rows["bucket"].to_numpy() >> 8 * BAND_ROWS
+
+
+def _with_partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows that have a likely partner in their block."""
+    for rows, blocks in _whole_blocks(batches):
+        values, bands = _registers_and_bands(rows)
+        keep = np.zeros(len(rows), dtype=bool)
+        for block in blocks:
+            for i, at in _likely(values, bands[block[0]], block):
+                keep[i] = keep[at] = True
+        yield rows.loc[keep, ["bucket", "left", "right", "share", "key"]]
+
+
+def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each row with links in its block: how many, and the smallest key that they lead to."""
+    for rows, blocks in _whole_blocks(batches):
+        values, bands = _registers_and_bands(rows)
+        keys, shingles, found = rows["key"].tolist(), rows["shingles"].tolist(), []
+        for block in blocks:
+            start, stop = block[0], block[3]
+            sets = [np.frombuffer(s, "<u4") for s in shingles[start:stop]]
+            sizes = np.array([len(s) for s in sets])
+            distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            sets = np.split(numbers, np.cumsum(sizes)[:-1])
+            ordered = sorted(keys[start:stop])
+            place = {key: n for n, key in enumerate(ordered)}
+            root = np.array([place[key] for key in keys[start:stop]])
+            links, held = np.zeros(len(sets), dtype=np.int64), np.zeros(len(distinct), dtype=np.int64)
+            for i, at in _likely(values, bands[start], block):
+                i, at = i - start, at - start
+                held[sets[i]] = 1
+                common = np.add.reduceat(held[np.concatenate([sets[j] for j in at])],
+                                         np.cumsum(sizes[at]) - sizes[at])
+                held[sets[i]] = 0
+                at = at[common >= SIMILARITY * (sizes[i] + sizes[at] - common)]
+                links[i] += len(at)
+                links[at] += 1
+                if (root[at] != root[i]).any():
+                    joined = np.isin(root, [root[i], *root[at]])
+                    root[joined] = root[joined].min()
+            found += [(keys[start + i], ordered[root[i]], links[i]) for i in np.flatnonzero(links)]
+        yield pd.DataFrame(found, columns=["key", "root", "n"])
+
+
+def verified_links(sketches: DataFrame) -> DataFrame:
+    """(key, root, n): a text has n links in a block, and they lead to root. Every link counts in one block only."""
+    block = ["bucket", "left", "right"]
+    texts = store(sketches.where("bands is not null").groupBy("key").agg(
+        F.first("bands").alias("bands"), F.first("registers").alias("registers")), "near-texts")
     rows = texts.select("key", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(shared, "bucket").join(texts.select("key", "registers"), "key")
-    found = None
-    while True:
-        shares = F.ceil(F.col("n") / SHARE_ROWS).cast("int")
-        dealt = (rows.withColumn("shares", shares)
-                 .withColumn("share", F.pmod(F.xxhash64("key", "n"), F.col("shares")).cast("int"))
-                 .repartition("bucket", "share").sortWithinPartitions("bucket", "share", "key")
-                 .select("bucket", "shares", "share", "key", "registers"))
-        out = store(dealt.mapInPandas(_compare_shares, "bucket long, registers binary, a binary, b binary"),
-                    "near-pairs")
-        pairs = out.where("b is not null").select("a", "b")
-        found = pairs if found is None else found.union(pairs)
-        leaders = out.where("b is null").select("bucket", F.col("a").alias("key"), "registers")
-        sizes = leaders.groupBy("bucket").agg(F.count("*").alias("n"))
-        if leaders.isEmpty():
-            return found.distinct()
-        before = rows.select("bucket", F.col("n").alias("was")).distinct()
-        # A bucket of unlike texts that stays as large has been compared as far as leaders can.
-        rows = leaders.join(sizes.join(before, "bucket").where("n < was").drop("was"), "bucket")
-
-
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs whose distinct shingles have a Jaccard similarity of at least ``similarity``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                left, right = np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(common >= similarity * (len(left) + len(right) - common))
-            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+    shares = F.ceil(F.col("n") / SHARE_ROWS).cast("int")
+    share = F.pmod(F.xxhash64("key"), shares).cast("int")
+    others = F.transform(F.sequence(F.lit(0), shares - 1), lambda other: F.struct(
+        F.least("share", other).alias("left"), F.greatest("share", other).alias("right")))
+    dealt = (rows.join(shared, "bucket").withColumn("share", share).select("key", "bucket", "share", F.inline(others))
+             .join(texts.select("key", "registers"), "key"))
+
+    def in_blocks(df: DataFrame) -> DataFrame:
+        return df.repartition(*block).sortWithinPartitions(*block, "share")
 
-    sets = texts.select("key", "shingles")
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b"))
-    return both.select("a", "b", "left", "right").mapInPandas(run, "a binary, b binary")
+    place = "bucket long, left int, right int, share int, key binary"
+    alike = store(in_blocks(dealt).mapInPandas(_with_partners, place), "near-blocks")
+    sets = (sketches.select("key", "registers", "shingles")
+            .join(alike.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]))
+    return in_blocks(alike.join(sets, "key")).mapInPandas(_verified, "key binary, root binary, n long")
 
 
 def connected(links: DataFrame) -> DataFrame:
     """(key, root) for every linked key: the smallest key that links lead to."""
-    both = store(links.union(links.select("b", "a")).toDF("key", "next"), "near-links")
+    both = store(links.toDF("key", "next").union(links.select(*reversed(links.columns))), "near-links")
     labels = both.groupBy("key").agg(F.min("next").alias("root")).select("key", F.least("key", "root").alias("root"))
     labels = store(labels, "near-labels")
     while True:
@@ -218,22 +236,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row per document: ``id_col``, group_id (smallest id of the group), group_size, n_links.
 
     Texts with the same words in the same order are one class; n_links counts the
-    verified links that join that class to others; in a large group of near copies
-    they are enough to join it, not all there are. Null, empty and wordless texts
+    other classes that are verified to be like it. Null, empty and wordless texts
     form one class. A row with a null id belongs to its group like any other; a
     group of null ids alone has a null group_id. Repeated ids keep their rows.
     """
     sketches = store(sketch(docs, id_col, text_col), "near-sketches")
-    texts = sketches.where("bands is not null").groupBy("key").agg(
-        F.first("bands").alias("bands"), F.first("registers").alias("registers"))
-    texts = store(texts, "near-texts")
-    pairs = likely_pairs(texts)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = store(sketches.select("key", "shingles").join(wanted, "key", "left_semi").dropDuplicates(["key"]),
-                 "near-sets")
-    links = store(verified(pairs, sets), "near-verified")
-    roots = connected(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
+    links = store(verified_links(sketches), "near-verified")
+    roots = connected(links.where("key <> root").select("key", "root").distinct())
+    degree = links.groupBy("key").agg(F.sum("n").alias("n_links"))
     members = (sketches.select("id", "key").join(roots.join(degree, "key"), "key", "left")
                .select("id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     groups = members.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))

@@ -44,6 +44,39 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in out} == brute_groups(rows)
 
 
+def varied_copies(rng, n, changes):
+    """Copies made up for the test of one text of 200 words, each with some words changed."""
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for t in range(n):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.choice(changes)):
+            copy[at] = f"new{t}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def assert_all_links_found(spark, texts):
+    rows = list(enumerate(texts))
+    out = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.group_id for r in out} == brute_groups(rows)
+    sets, links = [shingles(t) for t in texts], [0] * len(texts)
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                links[i] += 1
+                links[j] += 1
+    found = {r.doc_id: r.n_links for r in out}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    # Two texts with a similarity of 0.8 agree in none of the bands once in 400 times.
+    assert sum(found.values()) >= 0.995 * sum(links) > 0
+
+
+def test_all_links_among_hundreds_of_varied_copies(spark):
+    assert_all_links_found(spark, varied_copies(random.Random(5), 300, [1, 2, 3, 4]))
+
+
 def test_registers_agree_with_the_probability_jaccard():
     rng = np.random.default_rng(1)
     agree = []
