@@ -93,3 +93,8 @@ def test_odd_rows_and_empty_table(spark):
     out = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r.group_id, r.group_size) for r in out.collect()) == [(4, 2)] * 4
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_all_links_across_the_shares_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHARE_ROWS", 40)
+    assert_all_links_found(spark, varied_copies(random.Random(6), 250, [2]))
