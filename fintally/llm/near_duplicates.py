@@ -58,6 +58,11 @@ def prob_min_hash(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.n
     return owner.reshape(-1, REGISTERS)
 
 
+def _words_and_key(text: str) -> tuple[list[str], bytes]:
+    words = WORD.findall(text.lower())
+    return words, hashlib.md5(" ".join(words).encode("utf-8")).digest()
+
+
 def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """id, key of the word sequence, buckets, one byte per register, and the distinct shingles.
 
@@ -84,10 +89,9 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             held, size = ([], [], [], []), 0
             for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                words = WORD.findall(text.lower())
+                words, key = _words_and_key(text)
                 hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
                 shingles, counts = np.unique(window_hashes(hashes, SHINGLE_WORDS), return_counts=True)
-                key = hashlib.md5(" ".join(words).encode("utf-8")).digest()
                 for values, value in zip(held, (None if pd.isna(doc_id) else doc_id, key, shingles,
                                                 1 + np.log(counts)), strict=True):
                     values.append(value)
@@ -232,6 +236,16 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, key, root (the same throughout a group) and n_links of every document."""
+    sketches = store(sketch(docs, id_col, text_col), "near-sketches")
+    links = store(verified_links(sketches), "near-verified")
+    roots = connected(links.where("key <> root").select("key", "root").distinct())
+    degree = links.groupBy("key").agg(F.sum("n").alias("n_links"))
+    return (sketches.select("id", "key").join(roots.join(degree, "key"), "key", "left")
+            .select("id", "key", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, group_id (smallest id of the group), group_size, n_links.
 
@@ -240,17 +254,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     form one class. A row with a null id belongs to its group like any other; a
     group of null ids alone has a null group_id. Repeated ids keep their rows.
     """
-    sketches = store(sketch(docs, id_col, text_col), "near-sketches")
-    links = store(verified_links(sketches), "near-verified")
-    roots = connected(links.where("key <> root").select("key", "root").distinct())
-    degree = links.groupBy("key").agg(F.sum("n").alias("n_links"))
-    members = (sketches.select("id", "key").join(roots.join(degree, "key"), "key", "left")
-               .select("id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    members = _members(docs, id_col, text_col)
     groups = members.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return (members.join(groups, "root")
             .select(F.col("id").alias(id_col), "group_id", "group_size", "n_links"))
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: one with the smallest id, null ids last.
+
+    Rows are told apart by id and words, so different texts with the same id or none are all kept.
+    """
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda text: _words_and_key(text)[1])
+
+    first = (_members(docs, id_col, text_col).groupBy("root")
+             .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "key")).alias("first"))
+             .select(F.col("first.id").alias("_first_id"), F.col("first.key").alias("_first_key")))
+    key = F.pandas_udf(keys, "binary")
+    keyed = docs.withColumn("_key", key(F.coalesce(F.col(text_col), F.lit(""))))
+    same = (F.col("_key") == F.col("_first_key")) & F.col(id_col).eqNullSafe(F.col("_first_id"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def run_near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))

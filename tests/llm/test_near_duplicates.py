@@ -98,3 +98,12 @@ def test_odd_rows_and_empty_table(spark):
 def test_all_links_across_the_shares_of_a_large_bucket(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHARE_ROWS", 40)
     assert_all_links_found(spark, varied_copies(random.Random(6), 250, [2]))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third, fourth = ("a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x")
+    rows = [(None, first), (None, second), (None, second), (4, third), (4, fourth), (5, third), (3, "S t u v w x!")]
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA)
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [
+        ("S t u v w x!", 3), (first, None), (second, None), (third, 4)]
