@@ -2,7 +2,9 @@
 
 Text length and punctuation are summed for every root-to-leaf tag path of a page,
 smoothed with the paths beside it under the same parent, and fused into one
-weight. Blocks on paths with a weight well above noise are the article.
+weight. Blocks on paths with a weight well above noise are the article, and so is
+all else in the element that holds nearly all of them, and the page's heading.
+Marked elements are passed over unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from fintally.llm.common import read_table
 
 KEEP_SHARE = 0.1
+# Shares of text by which an element holds the article, and by which a marked element is a wrapper of the page.
+HOLD_SHARE, WRAP_SHARE, SURE_WRAP_SHARE = 0.8, 0.5, 0.9
 ARTICLE_WEIGHT = 20.0
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,8 +30,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr br img".split())
 # Elements that never hold article text.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg "
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg "
                     "canvas audio video dialog menu".split())
+# Elements that divide a page, not a text.
+CONTAINERS = frozenset("html body div section article main form center td".split())
 # Words in a class, id or role that mark what surrounds an article.
 MARKS = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments cookie "
                   "cookies consent disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
@@ -42,12 +48,16 @@ IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 
 
 class _Blocks(HTMLParser):
-    """Blocks of text in page order, each with its tag path, parent path and whether it lies in an article."""
+    """Blocks of text in page order, each with its tag path, parent path, whether it lies in an article, and element.
+
+    Elements are numbered in page order, so that a parent comes before its children.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, skipped, in article
-        self.blocks: list[tuple[str, str, bool, str, int]] = []
+        self.blocks: list[tuple[str, str, bool, str, int, int]] = []
+        self.tags, self.parents, self.marked, self.open = [""], [0], [False], [0]
         self.text: list[str] = []
         self.linked = self.links = 0
 
@@ -56,11 +66,13 @@ class _Blocks(HTMLParser):
         if text:
             blocks = [e for e in self.stack if e[0] not in INLINE]
             parent = blocks[-2][1] if len(blocks) > 1 else ""
-            self.blocks.append((blocks[-1][1], parent, blocks[-1][3], text, self.linked))
+            self.blocks.append((blocks[-1][1], parent, blocks[-1][3], text, self.linked, self.open[-1]))
         self.text, self.linked = [], 0
 
     def close_to(self, at: int):
         self.links -= sum(e[0] == "a" for e in self.stack[at:])
+        ended = sum(e[0] not in INLINE for e in self.stack[at:])
+        del self.open[len(self.open) - ended:]
         del self.stack[at:]
 
     def handle_starttag(self, tag, attrs):
@@ -73,14 +85,19 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, path, skipped, article = self.stack[-1]
+        marked = False
         if not skipped:
             words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in SPLIT.split(v.lower())}
             hidden = any(k == "hidden" for k, _ in attrs)
-            around = tag == "header" or words & HEADER_MARKS
-            skipped = tag in SKIPPED or hidden or bool(around and not article) or (
-                bool(words & MARKS) and tag not in ("html", "body", "article", "main"))
+            marked = tag == "form" or bool(words & (MARKS if article else MARKS | HEADER_MARKS))
+            skipped = tag in SKIPPED or hidden or tag == "header" and not article or marked and tag in INLINE
         self.links += tag == "a"
         name = tag if tag in INLINE else f"{path[-200:]}/{tag}"
+        if tag not in INLINE:
+            self.tags.append(tag)
+            self.parents.append(self.open[-1])
+            self.marked.append(marked)
+            self.open.append(len(self.tags) - 1)
         self.stack.append((tag, path if tag in INLINE else name, skipped, article or tag in ("article", "main")))
 
     def end_implied(self, tag):
@@ -113,24 +130,69 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+    def sums(self, amounts: list[tuple[int, float]]) -> list[float]:
+        """For every element, the sum of the amounts of the elements in it."""
+        total = [0.0] * len(self.tags)
+        for element, amount in amounts:
+            total[element] += amount
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parents[element]] += total[element]
+        return total
+
+    def outside_marks(self) -> list[tuple[str, str, bool, str, int, int]]:
+        """The blocks that lie in no marked element, other than one around the page."""
+        text = self.sums([(element, max(0, len(text) - linked)) for *_, text, linked, element in self.blocks])
+        articles = [tag in ("article", "main") and not self.marked[e] for e, tag in enumerate(self.tags)]
+        titles = self.sums([(e, 1) for e, tag in enumerate(self.tags) if tag == "h1"])
+        heads = self.sums([(e, 1) for e, article in enumerate(articles) if article or self.tags[e] == "h1"])
+        shut = [False] * len(self.tags)
+        for e in range(1, len(shut)):
+            wraps = text[e] > text[0] * (WRAP_SHARE if heads[e] else SURE_WRAP_SHARE)
+            own = self.marked[e] and self.tags[e] not in ("html", "body", "article", "main")
+            shut[e] = shut[self.parents[e]] and not (articles[e] and titles[e]) or own and not wraps
+        return [block for block in self.blocks if not shut[block[-1]]]
+
+    def in_article(self, amounts: list[tuple[int, float]]) -> list[bool]:
+        """For every element, whether it lies in the smallest container of nearly all the amounts, or its article."""
+        total = self.sums(amounts)
+        holder = max(e for e in range(len(total)) if total[e] >= HOLD_SHARE * total[0]
+                     and (e == 0 or self.tags[e] in CONTAINERS))
+        above = [holder]
+        while above[-1]:
+            above.append(self.parents[above[-1]])
+        articles = [e for e in above if self.tags[e] == "article"] or [e for e in above if self.tags[e] == "main"][:1]
+        holder = articles[-1] if articles else holder
+        inside = [False] * len(total)
+        for e in range(holder, len(total)):
+            inside[e] = e == holder or e > 0 and inside[self.parents[e]]
+        return inside
+
+
 def main_text(html: str) -> str:
     """The article's blocks joined by line feeds; empty when the page has none."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
+    blocks = parser.outside_marks()
     length, marks, beside = defaultdict(float), defaultdict(float), defaultdict(float)
-    for path, parent, article, text, linked in parser.blocks:
+    for path, _, article, text, linked, _ in blocks:
         factor = ARTICLE_WEIGHT if article else 1.0
         length[path] += factor * max(0, len(text) - linked)
         marks[path] += factor * len(PUNCTUATION.findall(text)) * (linked < len(text) / 2)
-    parents = {path: parent for path, parent, *_ in parser.blocks}
+    parents = {path: parent for path, parent, *_ in blocks}
     weight = {path: length[path] + 20 * marks[path] for path in parents}
     for path, parent in parents.items():
         beside[parent] += weight[path]
     smooth = {path: (weight[path] + beside[parent]) / 2 for path, parent in parents.items()}
-    least = KEEP_SHARE * max(smooth.values(), default=0)
-    return "\n".join(text for path, _, _, text, _ in parser.blocks if smooth[path] > 0 and smooth[path] >= least)
+    most = max(smooth.values(), default=0)
+    if not most:
+        return ""
+    kept = {path for path in smooth if smooth[path] >= KEEP_SHARE * most}
+    inside = parser.in_article([(element, max(0, len(text) - linked))
+                                for path, _, _, text, linked, element in blocks if path in kept])
+    return "\n".join(text for path, _, _, text, linked, element in blocks
+                     if path in kept or inside[element] or parser.tags[element] == "h1" and linked < len(text) / 2)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -13,6 +13,21 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("") == main_text.main_text("<script>var t='</p>'</script>") == ""
 
 
+PARTS = ["Long sentences, one after another, make up most of it. " * 5 + str(i) for i in range(60)]
+
+
+def test_main_text_keeps_short_parts_of_a_long_article():
+    long = "".join(f"<p>{p}</p>" for p in PARTS)
+    parts = ("<ul><li>One item</li></ul><blockquote><p>Quoted</p></blockquote>"
+             "<table><tr><td>Cell</td></tr></table>")
+    text = "\n".join(["The heading", *PARTS, "One item", "Quoted", "Cell"])
+    aside = "<div class='related'><p>Another article.</p></div><div><a href=x>More</a></div>"
+    for page in (f"<article><h1>The heading</h1><div>{long}{parts}</div></article>{aside}",
+                 f"<article><h1>The heading</h1><div>{long}</div><div>{parts}</div></article>{aside}",
+                 f"<div><h1>The heading</h1></div><div>{long}{parts}</div>{aside}"):
+        assert main_text.main_text(f"<body>{page}</body>") == text
+
+
 def test_url_rules(spark):
     rows = [(1, "http://A.example.NET/en/1?q"), (2, "http://b.net"), (3, None), (4, "x.net/"), (5, "https://net/")]
     empty = spark.createDataFrame([], "url string, blocked int")
