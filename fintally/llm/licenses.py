@@ -1,7 +1,9 @@
 """Licences of files, by likeness to templates and by the directories above them.
 
-Each sentence that mentions licensing is compared with the licence templates by the
-cosine of their TF-IDF vectors. A file without a licence of its own takes that of
+An SPDX identifier counts first, then the earliest title or header of a known licence
+in the whole text, whose lines are joined for that. Without either, each sentence that
+mentions licensing is compared with the licence templates by the cosine of their
+TF-IDF vectors. A file without a licence of its own takes that of
 the licence file in its nearest ancestor directory. Everything is built from Spark
 column functions and joins.
 """
@@ -31,6 +33,23 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["licensed under the Creative Commons Attribution NonCommercial 4.0 License",
                      "licensed under CC BY-NC 4.0"],
 }
+# GNU licences by name and version; their titles and headers name both in one of these ways.
+GNU = {("general", "1"): "GPL-1.0", ("general", "2"): "GPL-2.0", ("general", "3"): "GPL-3.0",
+       ("library general", "2"): "LGPL-2.0", ("lesser general", "2 1"): "LGPL-2.1", ("lesser general", "3"): "LGPL-3.0",
+       ("affero general", "3"): "AGPL-3.0"}
+GNU_WORDINGS = ["gnu {} public license version {}", "gnu {} public license v{}", "version {1} of the gnu {0} public license",
+                "gnu {} public license as published by the free software foundation either version {}",
+                "gnu {} public license as published by the free software foundation version {}"]
+# Titles and headers in lower case, with a space for all that is no letter or digit.
+WORDINGS = {wording.format(*gnu): name for gnu, name in GNU.items() for wording in GNU_WORDINGS} | {
+    "apache license version 2 0": "Apache-2.0",
+    "mozilla public license version 1 1": "MPL-1.1",
+    "mozilla public license version 2 0": "MPL-2.0",
+    "mozilla public license v 2 0": "MPL-2.0",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files": "MIT",
+}
+SPDX = r"SPDX-License-Identifier:[ \t]*((?:\(*[A-Za-z0-9.+-]+\)*)(?: (?:AND|OR|WITH) \(*[A-Za-z0-9.+-]+\)*)*)"
 CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
@@ -39,6 +58,21 @@ def _terms(text: str) -> set[str]:
     return set(re.findall(r"[a-z]+|[0-9]+", text.lower()))
 
 
+def named_license(text: Column, wordings: dict[str, str]) -> Column:
+    """Struct (score, license) by SPDX identifier or the earliest wording in the text; null when it has neither.
+
+    An SPDX expression stays whole, without the suffixes for "only" and "or later".
+    """
+    spdx = F.regexp_replace(F.regexp_extract(text, SPDX, 1), r"(-only|-or-later|\+)(?=[ )]|$)", "")
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "), F.lit(" "))
+    places = F.transform(F.array(*[F.struct(F.lit(w).alias("wording"), F.lit(n).alias("license")) for w, n in wordings.items()]),
+                         lambda w: F.struct(F.instr(words, F.concat(F.lit(" "), w["wording"], F.lit(" "))).alias("at"),
+                                            w["license"].alias("license")))
+    first = F.array_min(F.filter(places, lambda place: place["at"] > 0))["license"]
+    name = F.when(spdx != "", spdx).otherwise(first)
+    return F.when(text.rlike(CUE) & name.isNotNull(), F.struct(F.lit(1.0).alias("score"), name.alias("license")))
+
+
 def best_template(text: Column, templates: dict[str, list[str]], likeness: float) -> Column:
     """Struct (score, license) of the likeliest template of any sentence; null below ``likeness``."""
     phrases = [(name, _terms(t)) for name, texts in templates.items() for t in texts]
@@ -63,7 +97,8 @@ def best_template(text: Column, templates: dict[str, list[str]], likeness: float
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",
-                  templates: dict[str, list[str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
+                  templates: dict[str, list[str]] = TEMPLATES, likeness: float = LIKENESS,
+                  wordings: dict[str, str] = WORDINGS) -> DataFrame:
     """``files`` without its text, with license, license_score and license_from.
 
     license_from is ``own``, or the directory whose licence file applies, or null
@@ -73,7 +108,8 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     path = F.col(path_col)
     folder = F.coalesce(F.regexp_extract(path, r"^(.*)/[^/]*$", 1), F.lit(""))
-    own = (files.withColumn("_own", best_template(F.col(text_col), templates, likeness))
+    text = F.col(text_col)
+    own = (files.withColumn("_own", F.coalesce(named_license(text, wordings), best_template(text, templates, likeness)))
            .withColumn("_folder", F.when(path.isNotNull(), folder)).drop(text_col))
     declared = (own.where(path.rlike(LICENSE_FILE) & F.col("_own").isNotNull())
                 .groupBy(F.col("_folder").alias("_above")).agg(F.max("_own").alias("_given")))

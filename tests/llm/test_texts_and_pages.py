@@ -28,6 +28,19 @@ def test_main_text_keeps_short_parts_of_a_long_article():
         assert main_text.main_text(f"<body>{page}</body>") == text
 
 
+def test_main_text_looks_into_marked_wrappers():
+    article = "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in PARTS[:3])
+    text = "\n".join(["Title", *PARTS[:3]])
+    around = "<div class='sidebar'><p>Elsewhere, too.</p></div><select><option>Choice</select><button>Send</button>"
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<div id='page' class='no-comments'>", "</div>"),
+                       ("<form action='page.aspx'>", "</form>"), ("<div class='has-sidebar'><article>", "</article></div>")):
+        assert main_text.main_text(f"<body>{start}{article}{around}{end}</body>") == text
+    titled = f"<div class='has-sidebar'><article>{article}</article></div>"
+    comments = "<div class='comments'>" + "".join(f"<p>{p}</p>" for p in PARTS[3:9]) + "</div>"
+    for page in (f"<div>{article}</div>", titled):
+        assert main_text.main_text(f"<body>{page}{comments}</body>") == text
+
+
 def test_url_rules(spark):
     rows = [(1, "http://A.example.NET/en/1?q"), (2, "http://b.net"), (3, None), (4, "x.net/"), (5, "https://net/")]
     empty = spark.createDataFrame([], "url string, blocked int")
