@@ -59,6 +59,22 @@ def test_nearest_licence_file_is_inherited(spark):
                                                 "c/y.py": "MIT", None: None}
 
 
+def test_whole_headers_and_licence_files_are_read(spark):
+    gpl = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version %d of the License, or
+ * (at your option) any later version. */"""
+    title = "                    GNU %s PUBLIC LICENSE\n                       Version %s\n\n Copyright (C) Free Software Foundation"
+    texts = {"GPL-2.0": [title % ("GENERAL", "2, June 1991"), gpl % 2, "// SPDX-License-Identifier: GPL-2.0-or-later"],
+             "GPL-3.0": [title % ("GENERAL", "3, 29 June 2007"), gpl % 3, "# SPDX-License-Identifier: GPL-3.0-only\nimport os"],
+             "LGPL-2.1": [title % ("LESSER GENERAL", "2.1, February 1999")], "MIT": ["/* SPDX-License-Identifier: MIT */"],
+             "MIT OR Apache-2.0": ["# SPDX-License-Identifier: MIT OR Apache-2.0"]}
+    rows = [(f"{name}/{i}", text) for name, some in texts.items() for i, text in enumerate(some)]
+    rows += [("old/COPYING", texts["GPL-2.0"][0]), ("old/src/a.c", "int a;")]
+    found = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: path.rsplit("/", 1)[0] for path, _ in rows[:-2]} | {"old/COPYING": "GPL-2.0", "old/src/a.c": "GPL-2.0"}
+
+
 def test_items_with_other_values_are_found(spark):
     item = "A train leaves with 12 people and 12 bags, then Anna adds 5 more bags; how many bags does the train carry now?"
     texts = [f"Well. {item}", item.replace("12", "31").replace("Anna", "Omar"), item.replace("12", "9", 1), None, ""]
