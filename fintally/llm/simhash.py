@@ -28,8 +28,9 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 RADIUS = 3
 QUARTER_BITS = 16
-TILE_ROWS = 16_384
-MOST_TILES = 1_000
+# Tiles hold an equal part of all fingerprints, so that each is sent to a fixed number of tasks, until they are full.
+TILES, MOST_TILES = 64, 2_000
+TILE_ROWS = 1 << 19
 BLOCK_CELLS = 1 << 20
 CHUNK_HASHES = 1 << 16
 
@@ -141,23 +142,22 @@ def linked_prints(prints: DataFrame) -> DataFrame:
     histogram = cells.groupBy("cell").count().toPandas()  # at most 17 to the 4th power rows
     rows = histogram["count"].to_numpy(dtype=np.int64)
     counts = np.array(histogram["cell"].tolist(), dtype=int).reshape(-1, 4)
-    first, spread, pairs = plan_tiles(counts, rows, max(TILE_ROWS, -(-int(rows.sum()) // MOST_TILES)))
+    total = int(rows.sum())
+    first, spread, pairs = plan_tiles(counts, rows, max(1, min(total // TILES, TILE_ROWS), total // MOST_TILES))
     places = spark.createDataFrame([(c.tolist(), int(f), int(s)) for c, f, s in zip(counts, first, spread, strict=True)],
                                    "cell array<int>, first int, spread int")
     meetings = spark.createDataFrame([(int(tile), int(a), int(b)) for a, b in pairs for tile in {a, b}],
                                      "tile int, left int, right int")
     tile = F.col("first") + F.pmod(F.xxhash64("print"), F.col("spread")).cast("int")
-    dealt = cells.join(places, "cell").select("print", tile.alias("tile")).join(meetings, "tile")
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("tile", kind="stable", ignore_index=True)
-        values, middle = block["print"].to_numpy(), int((block["tile"] == block["left"]).sum())
-        bits = values.view(np.uint64)
-        own = bool((block["left"] == block["right"]).iloc[0])
-        at, root = linked_in_tiles(bits) if own else linked_in_tiles(bits[:middle], bits[middle:])
+    tiles = cells.join(places, "cell").groupBy(tile.alias("tile")).agg(F.collect_list("print").alias("prints"))
+
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        values = np.concatenate(pair["prints"].to_list())
+        at, root = linked_in_tiles(*[np.asarray(prints).view(np.uint64) for prints in pair["prints"]])
         return pd.DataFrame({"print": values[at], "root": values[root]})
 
-    return dealt.groupBy("left", "right").applyInPandas(compare, "print long, root long").where("print <> root")
+    return (tiles.join(meetings, "tile").groupBy("left", "right").applyInPandas(compare, "print long, root long")
+            .where("print <> root"))
 
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,9 +54,9 @@ def test_no_texts(spark):
     assert simhash.simhash_components(empty).count() == 0
 
 
-@pytest.mark.parametrize("most", [5, 40, 1000])
-def test_no_link_between_tiles_is_lost(spark, monkeypatch, most):
-    rng = np.random.default_rng(most)
+@pytest.mark.parametrize("tiles", [1, 10, 80])
+def test_no_link_between_tiles_is_lost(spark, monkeypatch, tiles):
+    rng = np.random.default_rng(tiles)
     centres = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
     values = set(centres.tolist()) | {0, (1 << 64) - 1}
     for centre in centres[:30].tolist():
@@ -65,7 +65,7 @@ def test_no_link_between_tiles_is_lost(spark, monkeypatch, most):
                 centre ^= 1 << bit
             values.add(centre)
     values = sorted(values)
-    monkeypatch.setattr(simhash, "TILE_ROWS", most)
+    monkeypatch.setattr(simhash, "TILES", tiles)
     signed = np.array(values, dtype=np.uint64).view(np.int64).tolist()
     links = simhash.linked_prints(spark.createDataFrame([(v,) for v in signed], "print long")).collect()
     place = {v: i for i, v in enumerate(signed)}
