@@ -7,6 +7,8 @@ truncate instead. Division by zero or by NULL yields NULL (``try_divide``).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, functions as F
 
 
@@ -25,6 +27,24 @@ def safe_div(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
+def rounded_quotient(numerator: Column, denominator: Column, scale: int, precision: int = 18, decimals: int = 2) -> Column:
+    """The exact quotient, rounded half away from zero once, typed ``decimal(precision, scale)``.
+
+    A decimal division rounds its result to a type of its own first, which can lift a
+    value just below a half; whole numbers are divided here instead. The operands have
+    at most ``decimals`` decimals. NULL when an operand is NULL, the denominator is 0,
+    or the result does not fit.
+    """
+    def whole(value: Column, factor: int) -> Column:
+        return (F.abs(value) * F.lit(Decimal(factor))).cast("decimal(38,0)")
+
+    bottom = F.nullif(whole(denominator, 10**decimals), F.lit(0))
+    top = whole(numerator, 2 * 10**(decimals + scale)) + bottom
+    units = F.try_divide(top - top % (2 * bottom), 2 * bottom)
+    signed = F.when((numerator < 0) == (denominator < 0), units).otherwise(-units)
+    return (signed * F.lit(Decimal(1).scaleb(-scale))).try_cast(f"decimal({precision},{scale})")
+
+
 def truncate2(value: Column, precision: int = 18) -> Column:
     """Truncate toward zero to 2 decimals (``TRUNCATE(x, 2)``)."""
     return (F.when(value < 0, F.ceil(value, 2)).otherwise(F.floor(value, 2))

@@ -9,10 +9,11 @@ running sum sees at most one row per month, however many lines a book has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fintally.operators.latest import latest_per_key
-from fintally.plans.ledger import FORECAST, REALITY, lean_current_entries, transactions_view
+from fintally.plans.ledger import (CURRENT_LEDGER_SQL, FORECAST, REALITY, lean_current_entries,
+                                    transactions_view)
 from fintally.sources.tables import Tables
 
 # Category names of the chart of accounts, in report column order.
@@ -124,8 +125,40 @@ def cash_position(entries: DataFrame, anchors: DataFrame) -> DataFrame:
                     (F.col("balance") + F.col("_flow")).cast("bigint").alias("value")))
 
 
+def balance_reconciliation(entries: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each recorded balance beside the one that the previous balance and the ledger lead to.
+
+    Actual lines dated from the previous anchor up to the day before this one are
+    added to the previous balance; ``difference`` is 0 when they explain the change. A
+    book's first anchor gives no row. Anchors and daily totals of a book are sorted
+    once, with an anchor before the lines of its own day.
+    """
+    amounts = (lean_current_entries(entries)
+               .filter((F.col("version_id") == REALITY) & F.col("entry_date").isNotNull())
+               .groupBy("book_id", F.col("entry_date").alias("anchor_date")).agg(F.sum("amount").alias("_amount")))
+    events = (current_anchors(anchors).withColumn("_line", F.lit(0))
+              .unionByName(amounts.withColumn("_line", F.lit(1)), allowMissingColumns=True))
+    book = Window.partitionBy("book_id")
+    flow = F.coalesce(F.sum("_amount").over(book.orderBy("anchor_date", "_line")), F.lit(0))
+    placed = events.withColumn("_flow", flow).filter(F.col("_line") == 0)
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(book.orderBy("anchor_date"))
+
+    expected = previous("balance") + F.col("_flow") - previous("_flow")
+    return (placed.select("book_id", "anchor_date", previous("anchor_date").alias("previous_date"),
+                          expected.cast("bigint").alias("expected_balance"), "balance")
+            .filter(F.col("previous_date").isNotNull())
+            .withColumn("difference", F.col("balance") - F.col("expected_balance")))
+
+
 # Runners over a folder of stored tables.
 
+def run_balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return balance_reconciliation(t.cash_entries, t.balance_anchors)
+
+
 def run_cashflow_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return cashflow_month(transactions_view(t.cash_entries, t.account_chart, with_note=False))
@@ -278,6 +311,18 @@ SELECT book_id, year, month, (balance_eop - cashflow)::BIGINT AS balance_bop,
 FROM eop
 """
 
+BALANCE_RECONCILIATION_SQL = "WITH " + _ANCHOR + f""",
+e AS (SELECT * FROM ({CURRENT_LEDGER_SQL}) WHERE version_id = 1 AND entry_date IS NOT NULL),
+p AS (SELECT c.*, (SELECT max(x.anchor_date) FROM cur_anchor x WHERE x.book_id = c.book_id AND x.anchor_date < c.anchor_date)
+        AS previous_date FROM cur_anchor c),
+r AS (SELECT p.book_id, p.anchor_date, p.previous_date, p.balance, x.balance
+        + (SELECT coalesce(sum(e.amount), 0) FROM e WHERE e.book_id = p.book_id AND e.entry_date >= p.previous_date
+             AND e.entry_date < p.anchor_date) AS expected_balance
+      FROM p JOIN cur_anchor x ON x.book_id = p.book_id AND x.anchor_date = p.previous_date)
+SELECT book_id, anchor_date, previous_date, expected_balance::BIGINT AS expected_balance, balance,
+  (balance - expected_balance)::BIGINT AS difference FROM r
+"""
+
 BOOK_STATEMENT_SQL = f"""
 WITH f AS ({MONTHLY_CASHFLOW_SQL}), b AS ({MONTHLY_BALANCE_SQL})
 SELECT coalesce(f.book_id, b.book_id) AS book_id, coalesce(f.year, b.year) AS year,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fintally.operators.latest import latest_per_key
 from fintally.sources.tables import Tables
@@ -20,26 +20,41 @@ def split_factors(splits: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("last_unsplit_date", "factor")).alias("_splits")))
 
 
-def split_adjusted_prices(prices: DataFrame, instruments: DataFrame,
-                          splits: DataFrame) -> DataFrame:
-    """Current prices with ticker, shares and currency, divided by later splits.
+def adjusted_days(days: DataFrame, instruments: DataFrame, splits: DataFrame, before: Column | None = None) -> DataFrame:
+    """``days`` (stock_id, b_date, price) with ticker, shares, currency and the price divided by later splits.
 
-    A price dated on or before a split's ``last_unsplit_date`` is divided by the
-    split's factor (by the product of factors when several qualify) and rounded
-    half away from zero to 2 decimals. A ticker has only a handful of splits, so
+    ``raw_price`` keeps the price as quoted. A price dated on or before a split's
+    ``last_unsplit_date`` is divided by the split's factor (by the product of factors
+    when several qualify) and rounded half away from zero to 2 decimals. Splits dated
+    on or after ``before`` are not known yet. A ticker has only a handful of splits, so
     they travel as one small array per ticker instead of being joined row by row.
     """
-    cur = current_prices(prices).select("stock_id", F.col("price_date").alias("b_date"), "price")
     attrs = instruments.select("stock_id", "ticker", "shares", "report_currency")
-    joined = cur.join(attrs, "stock_id", "left").join(split_factors(splits), "ticker", "left")
-    later = F.filter(F.coalesce(F.col("_splits"), F.array()),
-                     lambda s: s["last_unsplit_date"] >= F.col("b_date"))
+    joined = (days.withColumnRenamed("price", "raw_price").join(attrs, "stock_id", "left")
+              .join(split_factors(splits), "ticker", "left"))
+
+    def applies(split: Column) -> Column:
+        later = split["last_unsplit_date"] >= F.col("b_date")
+        return later if before is None else later & (split["last_unsplit_date"] < before)
+
+    later = F.filter(F.coalesce(F.col("_splits"), F.array()), applies)
     factor = F.aggregate(later, F.lit(1).cast("decimal(38,12)"),
                          lambda acc, s: (acc * s["factor"]).cast("decimal(38,12)"))
-    adjusted = F.when(F.size(later) == 0, F.col("price")).otherwise(
-        F.round(F.col("price") / factor, 2)).cast("decimal(10,2)")
-    return joined.select("stock_id", "b_date", adjusted.alias("price"), "ticker", "shares",
-                         "report_currency")
+    adjusted = F.when(F.size(later) == 0, F.col("raw_price")).otherwise(
+        F.round(F.col("raw_price") / factor, 2)).cast("decimal(10,2)")
+    return joined.withColumn("price", adjusted).drop("_splits")
+
+
+def price_days(prices: DataFrame) -> DataFrame:
+    """Current prices as (stock_id, b_date, price)."""
+    return current_prices(prices).select("stock_id", F.col("price_date").alias("b_date"), "price")
+
+
+def split_adjusted_prices(prices: DataFrame, instruments: DataFrame,
+                          splits: DataFrame) -> DataFrame:
+    """Current prices with ticker, shares and currency, divided by later splits."""
+    return adjusted_days(price_days(prices), instruments, splits).select(
+        "stock_id", "b_date", "price", "ticker", "shares", "report_currency")
 
 
 def run_current_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fintally.functions.numbers import rounded_quotient
+
 DEFAULT_CURRENCIES = ("EUR", "USD", "GBP")
 DEFAULT_BASE = "CZK"
 
@@ -32,28 +34,23 @@ def parsed_rates(payload: Column) -> Column:
 
 
 def base_per_unit(rate_text: Column) -> Column:
-    """``1 / rate`` rounded half up to 2 decimals; NULL unless the rate is a number above 0."""
+    """``1 / rate`` rounded half up once to 2 decimals; NULL unless the rate is a number above 0."""
     rate = rate_text.try_cast("decimal(38,18)")
-    inverse = F.try_divide(F.lit(1).cast("decimal(38,18)"), F.when(rate > 0, rate))
-    return F.round(inverse, 2).cast("decimal(10,2)")
+    return rounded_quotient(F.lit(1), F.when(rate > 0, rate), 2, precision=10, decimals=18)
 
 
 def json_fx_rates(feed: DataFrame, currencies: Sequence[str] = DEFAULT_CURRENCIES,
                   base: str = DEFAULT_BASE) -> DataFrame:
     """One row per listed currency with a positive rate, plus the base at 1.00, per payload.
 
-    Every input row is parsed on its own: repeated rows give repeated output.
+    Every input row is parsed once and on its own: repeated rows give repeated output.
     """
-    parsed = feed.withColumn("_rates", parsed_rates(F.col("payload"))).filter(
-        F.col("_rates").isNotNull())
-    codes = F.array(*[F.lit(c) for c in currencies])
-    listed = (parsed.select("feed_day", "fetched_at", "_rates", F.explode(codes).alias("currency"))
-              .withColumn("rate", base_per_unit(F.try_element_at("_rates", F.col("currency"))))
-              .filter(F.col("rate").isNotNull())
-              .select("feed_day", "fetched_at", "currency", "rate"))
-    base_rows = parsed.select("feed_day", "fetched_at", F.lit(base).alias("currency"),
-                              F.lit(1).cast("decimal(10,2)").alias("rate"))
-    return listed.unionByName(base_rows)
+    rates = F.array(*[F.struct(F.lit(code).alias("currency"), F.try_element_at("_rates", F.lit(code)).alias("text"))
+                      for code in currencies], F.struct(F.lit(base).alias("currency"), F.lit("1").alias("text")))
+    return (feed.withColumn("_rates", parsed_rates(F.col("payload"))).filter(F.col("_rates").isNotNull())
+            .select("feed_day", "fetched_at", F.inline(rates))
+            .select("feed_day", "fetched_at", "currency", base_per_unit(F.col("text")).alias("rate"))
+            .filter(F.col("rate").isNotNull()))
 
 
 def all_codes_rates(payloads: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
