@@ -27,7 +27,8 @@ from fintally.sources.tables import Tables
 MONEY = "decimal(22,2)"
 # Yearly growth factors that a money-weighted return can have.
 LEAST_GROWTH, MOST_GROWTH = 0.001, 1000.0
-BISECTIONS = 60
+# Halvings of a span of factors: to the last digit for the result, and enough to part its zeros before.
+EXACT_HALVINGS, ROUGH_HALVINGS = 55, 27
 TOUCHING = 1e-13
 
 
@@ -164,11 +165,9 @@ def investment_statement_year(trades: DataFrame, dividends: DataFrame, prices: D
                        F.when(priced, result).cast(MONEY).alias("result"))
 
 
-def _values(rates: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Sums of the payments discounted at each logarithmic rate; 0 where they cancel to rounding."""
-    terms = amounts * np.exp(-np.outer(rates, years - years.mean()))
-    sums = terms.sum(axis=1)
-    return np.where(np.abs(sums) <= TOUCHING * np.abs(terms).sum(axis=1), 0.0, sums)
+def _discounted(rates: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The payments discounted at each logarithmic rate, one row a rate."""
+    return amounts * np.exp(np.multiply.outer(rates, -years))
 
 
 def growth_factor(days: np.ndarray, amounts: np.ndarray) -> float | None:
@@ -183,6 +182,7 @@ def growth_factor(days: np.ndarray, amounts: np.ndarray) -> float | None:
     years, amounts = days[kept] / 365.0, amounts[kept]
     if not len(amounts):
         return 1.0
+    years = years - years.mean()
     levels = [amounts / np.abs(amounts).max()]
     while len(flips := np.flatnonzero(np.sign(levels[-1][1:]) != np.sign(levels[-1][:-1]))):
         weighted = levels[-1] * (years[flips[0]:flips[0] + 2].mean() - years)
@@ -191,12 +191,15 @@ def growth_factor(days: np.ndarray, amounts: np.ndarray) -> float | None:
     zeros = np.zeros(0)
     for level in reversed(levels[:-1]):
         edges = np.array([ends[0], *zeros, ends[1]])
-        at = _values(edges, years, level)
+        terms = _discounted(edges, years, level)
+        at = terms.sum(axis=1)
+        at[np.abs(at) <= TOUCHING * np.abs(terms).sum(axis=1)] = 0
         crossed = np.flatnonzero(at[:-1] * at[1:] < 0)
         low, high, rising = edges[crossed], edges[crossed + 1], at[crossed + 1] > 0
-        for _ in range(BISECTIONS if len(crossed) else 0):
+        halvings = EXACT_HALVINGS if level is levels[0] else ROUGH_HALVINGS
+        for _ in range(halvings if len(crossed) else 0):
             middle = (low + high) / 2
-            beyond = (_values(middle, years, level) > 0) == rising
+            beyond = (_discounted(middle, years, level).sum(axis=1) > 0) == rising
             low, high = np.where(beyond, low, middle), np.where(beyond, middle, high)
         zeros = np.unique(np.concatenate([edges[at == 0], (low + high) / 2]))
     factors = np.exp(zeros)
