@@ -9,8 +9,16 @@ snapshot table is therefore a folder of immutable versions::
 A write creates a new version; Spark's commit protocol writes ``_SUCCESS``
 only after every task committed, and readers pick the newest version that has
 it. Replacing a table is thus atomic for readers, and a job may read the
-current version of a table while it writes the next one. Old versions are left
-for the operator's retention policy.
+current version of a table while it writes the next one.
+
+Changes that belong together (several tables of one load, or many partitions of one
+table) are written first and then made current by one small commit file::
+
+    {root}/_commits/{number}.json      names and the folders that hold them
+
+A load that stops before its commit changes nothing, and running it again completes
+it. The library never deletes earlier versions, since a running job may still read
+them; ``superseded_versions`` lists those that are old enough to be removed.
 
 Files are listed through the Hadoop file-system API of the session, so the
 same code works for local folders, HDFS and object stores.
@@ -18,12 +26,14 @@ same code works for local folders, HDFS and object stores.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v-"
+_COMMITS = "_commits"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,3 +98,63 @@ def read_snapshot(spark: SparkSession, root: str, schema: str | None = None) ->
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(version)
+
+
+def superseded_versions(spark: SparkSession, root: str, before_millis: int) -> list[str]:
+    """Version folders of the table at ``root`` that were replaced before a moment (epoch millis), oldest first.
+
+    Jobs that started to read after it use a newer version, so the folders can be
+    removed once no older job runs.
+    """
+    versions = committed_versions(spark, root)
+
+    def written(version: str) -> int:
+        return int(version.rsplit("/", 1)[1][len(_PREFIX):].split("-")[0])
+
+    return [old for old, new in zip(versions, versions[1:]) if written(new) < before_millis]
+
+
+def _commit_files(spark: SparkSession, root: str) -> list[str]:
+    fs, hpath, _ = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}")
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name for name in names if name.endswith(".json") and not name.startswith("."))
+
+
+def read_commit(spark: SparkSession, root: str) -> dict[str, str]:
+    """What the latest commit under ``root`` made current: names and the folders that hold them."""
+    files = _commit_files(spark, root)
+    if not files:
+        return {}
+    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{files[-1]}")
+    stream = fs.open(hpath)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_commit(spark: SparkSession, root: str, entries: dict[str, str]) -> None:
+    """Make ``entries`` current at once: the file is written under another name and then renamed."""
+    files = _commit_files(spark, root)
+    number = int(files[-1].split(".")[0]) + 1 if files else 1
+    folder = f"{root.rstrip('/')}/{_COMMITS}"
+    fs, target, jvm = _fs(spark, f"{folder}/{number:012d}.json")
+    draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/.draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(entries, sort_keys=True).encode()))
+    stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job committed to {root} at the same time")
+
+
+def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables under ``root``, current together once all are written; others stay."""
+    versions = {name: write_snapshot(df, f"{root}/{name}")[len(root):].lstrip("/") for name, df in tables.items()}
+    write_commit(spark, root, read_commit(spark, root) | versions)
+
+
+def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as of the latest commit under ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{read_commit(spark, root)[name]}")

@@ -143,11 +143,9 @@ def cashflow_month_stream(spark: SparkSession, entries: DataFrame, chart: DataFr
                   .groupBy("book_id", "year", "month")
                   .agg(*[F.sum(m).cast("bigint").alias(m) for m in _MEASURES],
                        F.max("last_batch").alias("last_batch")))
-        replace_partitions(spark, months, merged.select(*columns_of(MONTH_STATE_SCHEMA)),
-                           ["year"], MONTH_STATE_SCHEMA)
+        replace_partitions(spark, months, merged.select(*columns_of(MONTH_STATE_SCHEMA)), ["year"])
         touched_months = read_partitioned(spark, months, MONTH_STATE_SCHEMA).join(years, "year", "left_semi")
-        replace_partitions(spark, f"{root}/cashflow_year", year_table(_months_with_counts(touched_months)),
-                           ["year"], YEAR_SCHEMA)
+        replace_partitions(spark, f"{root}/cashflow_year", year_table(_months_with_counts(touched_months)), ["year"])
 
     return (entries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -305,7 +303,7 @@ def fx_rates_stream(spark: SparkSession, feed: DataFrame, root: str, checkpoint:
         current = read_partitioned(spark, rates, RATE_TABLE_SCHEMA).join(days.select("year").distinct(),
                                                                            "year", "left_semi")
         kept = current.join(days, ["rate_day", "year"], "left_anti")
-        replace_partitions(spark, rates, kept.unionByName(r), ["year"], RATE_TABLE_SCHEMA)
+        replace_partitions(spark, rates, kept.unionByName(r), ["year"])
 
     def reject(batch: DataFrame, batch_id: int) -> None:
         folder = f"{rejected}/batch={batch_id}"
