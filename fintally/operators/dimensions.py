@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fintally.functions.amounts import int_style
 from fintally.functions.text import strip_ws
+from fintally.session import new_run_dir
+
+# monotonically_increasing_id holds the place within a partition in its lower bits.
+PLACE_BITS = 33
 
 
 def consecutive_ids(spark: SparkSession, df: DataFrame, order_col: str, start: DataFrame,
                     id_col: str) -> DataFrame:
     """Number the rows of ``df`` 1, 2, ... by ``order_col`` and add ``start``'s single value.
 
-    The rows are range-partitioned and sorted by Spark; ``zipWithIndex`` then
-    numbers them consecutively across partitions (one small job counts each
-    partition), so no single task has to see every row. ``start`` is a one-row
-    DataFrame holding column ``base``, used as a scalar subquery.
+    The rows are sorted by ranges and stored with their place within their partition,
+    so that the places stay as they are when a task runs again. The number of rows in
+    the partitions before gives each partition its first number; no single task sees
+    every row. ``start`` is a one-row DataFrame holding column ``base``.
     """
-    ordered = df.orderBy(order_col)
-    schema = ordered.schema.add("_idx", "long")
-    indexed = spark.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda p: tuple(p[0]) + (p[1],)), schema)
+    path = new_run_dir(spark, "numbering")
+    df.orderBy(order_col).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = (spark.read.parquet(path)
+              .withColumns({"_part": F.shiftright("_place", PLACE_BITS),
+                            "_place": F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))}))
+    sizes = placed.groupBy("_part").count().orderBy("_part").collect()  # one row for each partition
+    before = [0, *accumulate(row["count"] for row in sizes)]
+    firsts = spark.createDataFrame([(row["_part"], n) for row, n in zip(sizes, before)], "_part bigint, _before bigint")
     base = start.select(F.col("base").cast("bigint")).scalar()
-    return indexed.withColumn(id_col, base + F.col("_idx") + 1).drop("_idx")
+    return (placed.join(firsts, "_part").withColumn(id_col, base + F.col("_before") + F.col("_place") + 1)
+            .select(*df.columns, id_col))
 
 
 def new_dimension_members(spark: SparkSession, incoming: DataFrame, chart: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from fintally.functions.text import strip_ws
 from fintally.operators.dimensions import consecutive_ids, update_dimension
 from fintally.operators.watermark import append_after_watermark
 from fintally.plans.stocks import report_periods
-from fintally.sinks.store import exists, read_snapshot, write_snapshot
+from fintally.sinks.store import exists, read_committed, read_snapshot, write_snapshot, write_tables
 from fintally.sources.quotes import html_daily_quotes, html_live_quotes
 from fintally.sources.sheets import rows_until_blank, sheet_rows
 
@@ -37,16 +37,12 @@ def _blank(text: Column) -> Column:
     return text.isNull() | (strip_ws(text) == "")
 
 
-def trade_lots(cells: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Lots of each book's Trades sheet, read from row 3 until the first blank ticker.
-
-    Charges are rounded half up to cents; a blank sell date clears all three sell fields.
-    """
+def _sheet_lots(cells: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Typed lots of each book's Trades sheet with their ticker, read from row 3 until the first blank ticker."""
     rows = rows_until_blank(cells, [TRADES], 3, 1, [2, 3, 4, 5, 15, 16, 17])
-    ids = instruments.select(F.col("ticker").alias("c1"), "stock_id")
     sold = ~_blank(F.col("c15"))
-    return (rows.join(ids, "c1", "left")
-            .select("book_id", "row_no", "stock_id",
+    return (rows.join(_ticker_ids(instruments, "c1"), "c1", "left")
+            .select("book_id", "row_no", F.col("c1").alias("ticker"), "stock_id",
                     _thousands(F.col("c4")).try_cast("int").alias("quantity"),
                     _day(F.col("c2")).alias("buy_date"),
                     _number(F.col("c3"), 10, 2).alias("buy_price"),
@@ -56,11 +52,24 @@ def trade_lots(cells: DataFrame, instruments: DataFrame) -> DataFrame:
                     F.when(sold, _number(F.col("c17"), 10, 2)).alias("sell_charge")))
 
 
+def _ticker_ids(instruments: DataFrame, name: str) -> DataFrame:
+    """Stock id of each ticker, the smallest where several stocks share one."""
+    return instruments.groupBy(F.col("ticker").alias(name)).agg(F.min("stock_id").alias("stock_id"))
+
+
+def trade_lots(cells: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Lots of each book's Trades sheet, read from row 3 until the first blank ticker.
+
+    Charges are rounded half up to cents; a blank sell date clears all three sell fields.
+    """
+    return _sheet_lots(cells, instruments).drop("ticker")
+
+
 def dividend_records(cells: DataFrame, instruments: DataFrame) -> DataFrame:
     """Rows of the Dividends sheet with a ticker; the tax percentage becomes a fraction."""
     rows = (sheet_rows(cells, [DIVIDENDS], [1, 2, 3, 4, 5, 6], first_row=2)
             .filter(~_blank(F.col("c1"))))
-    ids = instruments.select(F.col("ticker").alias("c1"), "stock_id")
+    ids = _ticker_ids(instruments, "c1")
     tax = _number(F.col("c4"), 20, 6) / 100
     return (rows.join(ids, "c1", "left")
             .select("row_no", "stock_id", _day(F.col("c2")).alias("record_day"),
@@ -98,11 +107,35 @@ def analysis_sheet_rows(cells: DataFrame) -> DataFrame:
 
 
 def new_instruments(spark: SparkSession, cells: DataFrame, instruments: DataFrame) -> DataFrame:
-    """(stock_id, ticker) of Analysis tickers that ``instruments`` lacks, with ids after its largest."""
-    unseen = (analysis_sheet_rows(cells).select("ticker").distinct()
+    """(stock_id, ticker) of Analysis tickers that ``instruments`` lacks, with ids after its largest.
+
+    Ids follow the order of the sheet; tickers are compared with their case.
+    """
+    unseen = (analysis_sheet_rows(cells).groupBy("ticker").agg(F.min("row_no").alias("row_no"))
               .join(instruments.select("ticker"), "ticker", "left_anti"))
     start = instruments.agg(F.coalesce(F.max("stock_id"), F.lit(0)).alias("base"))
-    return consecutive_ids(spark, unseen, "ticker", start, "stock_id").select("stock_id", "ticker")
+    return consecutive_ids(spark, unseen, "row_no", start, "stock_id").select("stock_id", "ticker")
+
+
+def new_ticker_trades_load(spark: SparkSession, cells: DataFrame, root: str) -> DataFrame:
+    """Load the trades and dividends of portfolio workbooks, registering new tickers first.
+
+    The store at ``root`` holds ``instruments``. Tickers of the Analysis sheet that it
+    lacks get fresh ids; then the stored ``share_trades`` and ``dividend_payments`` are
+    replaced in full, with the ids of the enlarged table. All three tables become
+    current together: a load that stops before changes none of them, and the next one
+    gives the same ids. Loading again adds no ticker. Returns the stored trades; a sold
+    lot's blank charge is 0.
+    """
+    known = read_committed(spark, root, "instruments")
+    added = new_instruments(spark, cells, known)
+    enlarged = known.unionByName(added, allowMissingColumns=True)
+    lots = _sheet_lots(cells, enlarged)
+    charge = F.coalesce("sell_charge", F.lit(0)).cast("decimal(10,2)")
+    lots = lots.withColumn("sell_charge", F.when(F.col("sell_date").isNotNull(), charge))
+    write_tables(spark, root, {"instruments": enlarged, "share_trades": lots,
+                               "dividend_payments": dividend_records(cells, enlarged)})
+    return read_committed(spark, root, "share_trades")
 
 
 def portfolio_sheets_load(spark: SparkSession, cells: DataFrame, instruments: DataFrame,

@@ -6,9 +6,14 @@ All ledger lines, pages, payloads and sheets here are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from fintally.functions.numbers import rounded_quotient
 from fintally.operators.latest import latest_per_key
-from fintally.plans.portfolio_sheets import new_instruments, trade_lots
+from fintally.plans.portfolio_sheets import new_instruments, new_ticker_trades_load, trade_lots
 from fintally.session import new_run_dir
+from fintally.sinks import store
 from fintally.sinks.partitions import read_ledger, replace_book_years, write_ledger
 from fintally.sources.fx import json_fx_rates
 from fintally.sources.quotes import html_live_quotes
@@ -64,6 +69,23 @@ def test_payloads_must_be_one_object_with_numbers(spark):
     assert got == [(1, "CZK", Decimal("1.00")), (1, "EUR", Decimal("25.00"))]
 
 
+def test_rates_are_rounded_once(spark):
+    # 1 / 200.00001 is just below half a cent.
+    rates = {"EUR": "200.00001", "USD": "200", "GBP": "199.99999999999"}
+    payload = '{"rates": {' + ", ".join(f'"{code}": {rate}' for code, rate in rates.items()) + "}}"
+    feed = spark.createDataFrame([(dt.date(2020, 1, 1), None, payload)], "feed_day date, fetched_at timestamp, payload string")
+    assert {r.currency: r.rate for r in json_fx_rates(feed).collect()} == {
+        "EUR": Decimal("0.00"), "USD": Decimal("0.01"), "GBP": Decimal("0.01"), "CZK": Decimal("1.00")}
+
+
+def test_quotients_are_rounded_once(spark):
+    cases = [("1", "3", "0.33"), ("-1", "8", "-0.13"), ("1", "-8", "-0.13"), ("5.00", "0", None), (None, "1", None), ("0", "7", "0.00"),
+             ("4999999999999.00", "1000000000000000.00", "0.00"), ("5000000000000.00", "1000000000000000.00", "0.01")]
+    df = spark.createDataFrame([(a and Decimal(a), b and Decimal(b)) for a, b, _ in cases], "a decimal(20,2), b decimal(20,2)")
+    got = [r[0] for r in df.coalesce(1).select(rounded_quotient(F.col("a"), F.col("b"), 2)).collect()]
+    assert got == [q and Decimal(q) for *_, q in cases]
+
+
 def test_new_tickers_and_thousands_commas(spark):
     cells = spark.createDataFrame(
         [(1, "w", "Analysis", 2, 1, "OLD"), (1, "w", "Analysis", 3, 1, "NEW")]
@@ -76,6 +98,39 @@ def test_new_tickers_and_thousands_commas(spark):
     assert (lot.stock_id, lot.quantity, lot.buy_price) == (8, 1000, Decimal("1234.50"))
 
 
+def test_trades_of_new_tickers_load_twice_with_the_same_ids(spark, monkeypatch):
+    def row(sheet, number, **values):
+        return [(1, "w", sheet, number, int(col[1:]), value) for col, value in values.items()]
+
+    cells = spark.createDataFrame(
+        row("Analysis", 2, c1="ZED") + row("Analysis", 3, c1="old") + row("Analysis", 4, c1="OLD")
+        + row("Trades", 3, c1="old", c2="5.1.2020", c3="1,234.50", c4="1,000", c5="2.00", c15="6.1.2020", c16="2,000.00", c17="")
+        + row("Trades", 4, c1="OLD", c2="5.1.2020", c3="1.00", c4="1", c5="0.00", c15="", c16="9.00", c17="9.00")
+        + row("Dividends", 2, c1="ZED", c2="1.6.2021", c3="1,000.00", c4="15.00", c5="", c6="850.00"), CELLS)
+    root = new_run_dir(spark, "test_new_tickers")
+    stocks = spark.createDataFrame([(9, "OLD"), (7, "OLD")], "stock_id bigint, ticker string")
+    store.write_tables(spark, root, {"instruments": stocks})
+
+    def stop(*_):
+        raise KeyboardInterrupt("stopped for the test before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            new_ticker_trades_load(spark, cells, root)
+    assert store.read_committed(spark, root, "instruments").count() == 2
+    for _ in range(2):
+        lots = sorted(new_ticker_trades_load(spark, cells, root).collect(), key=lambda r: r.row_no)
+        # Ids follow the sheet, case matters, and of two stocks with one ticker the smaller id counts.
+        assert [(r.ticker, r.stock_id, r.quantity) for r in lots] == [("old", 11, 1000), ("OLD", 7, 1)]
+        assert (lots[0].buy_price, lots[0].sell_price, lots[0].sell_charge) == (
+            Decimal("1234.50"), Decimal("2000.00"), Decimal("0.00"))
+        assert (lots[1].sell_date, lots[1].sell_price, lots[1].sell_charge) == (None, None, None)
+        assert store.read_committed(spark, root, "instruments").count() == 4
+        paid = store.read_committed(spark, root, "dividend_payments").first()
+        assert (paid.stock_id, paid.gross_amount, paid.tax_rate, paid.fx_rate) == (10, Decimal("1000.00"), Decimal("0.15"), None)
+
+
 def test_a_year_that_loses_its_last_line_leaves_the_yearly_report(spark):
     when = dt.datetime(2022, 1, 1)
     lines = "book_id bigint, entry_id string, account_id bigint, version_id bigint, amount bigint, " \
