@@ -42,18 +42,3 @@ SELECT feed_day, fetched_at, currency, round(1 / x, 2)::DECIMAL(10,2) AS rate FR
 UNION ALL
 SELECT feed_day, fetched_at, 'CZK', 1.00::DECIMAL(10,2) FROM f
 """
-
-DAILY_RATES_SQL = f"""
-WITH f AS (SELECT * FROM fx_feed WHERE {_PAYLOAD_OK}),
-l AS (SELECT DISTINCT feed_day, payload FROM f WHERE (fetched_at, payload) = (
-        SELECT (x.fetched_at, x.payload) FROM f x WHERE x.feed_day = f.feed_day
-        ORDER BY x.fetched_at DESC, x.payload DESC LIMIT 1)),
-k AS (SELECT feed_day, payload, unnest(json_keys(payload, '$.rates')) AS code FROM l),
-r AS (SELECT feed_day, upper(code) AS currency,
-        TRY_CAST(json_extract_string(payload, '$.rates."' || code || '"') AS DECIMAL(38,18)) AS x,
-        json_type(payload, '$.rates."' || code || '"') AS t FROM k)
-SELECT feed_day AS rate_day, currency, max(round(1 / x, 2))::DECIMAL(10,2) AS rate
-FROM r WHERE x > 0 AND t IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND currency <> 'CZK' GROUP BY 1, 2
-UNION ALL
-SELECT feed_day, 'CZK', 1.00::DECIMAL(10,2) FROM l
-"""

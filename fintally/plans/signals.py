@@ -94,55 +94,6 @@ def run_stock_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return stock_latest_snapshot(run_stock_analysis(spark, folder), Tables(spark, folder).instruments)
 
 
-# The same results stated in SQL (DuckDB dialect).
-
-def _analysis_sql() -> str:
-    from fintally.plans.stocks import STOCK_ANALYSIS_SQL
-    return STOCK_ANALYSIS_SQL
-
-
-_SCORED = """
-s AS (SELECT ticker, stock_id, b_date, change_percent_pa,
-        CASE WHEN CAST(pe AS DOUBLE) * CAST(pb AS DOUBLE) <> 0
-              AND CAST(dy AS DOUBLE) / (CAST(pe AS DOUBLE) * CAST(pb AS DOUBLE)) > 0
-             THEN ln(CAST(dy AS DOUBLE) / (CAST(pe AS DOUBLE) * CAST(pb AS DOUBLE))) END AS score
-      FROM a WHERE ticker IS NOT NULL)
-"""
-
-VALUATION_BANDS_SQL = f"""
-WITH a AS ({_analysis_sql()}), {_SCORED}
-SELECT ticker, min(score) FILTER (WHERE change_percent_pa <= 0.2) AS buy_when_under,
-       max(score) FILTER (WHERE change_percent_pa >= 0) AS sell_when_over
-FROM s GROUP BY ticker HAVING count(score) > 0
-"""
-
-VALUATION_SIGNAL_SQL = f"""
-WITH a AS ({_analysis_sql()}), {_SCORED},
-b AS ({VALUATION_BANDS_SQL}),
-t AS (SELECT s.ticker,
-        CAST(trunc(CAST(b.buy_when_under AS DECIMAL(38,10)) * 100) AS BIGINT) AS bc,
-        CAST(trunc(CAST(s.score AS DECIMAL(38,10)) * 100) AS BIGINT) AS cc,
-        CAST(trunc(CAST(b.sell_when_over AS DECIMAL(38,10)) * 100) AS BIGINT) AS sc
-      FROM s JOIN b ON b.ticker = s.ticker
-      WHERE s.b_date = (SELECT max(b_date) FROM a)
-        AND b.buy_when_under IS NOT NULL AND b.sell_when_over IS NOT NULL),
-r AS (SELECT *, 200 * (bc - cc) + 100 * (sc - bc) AS num, sc - bc AS den FROM t)
-SELECT ticker, (bc / 100)::DECIMAL(18,2) AS buy_when_under, (cc / 100)::DECIMAL(18,2) AS current,
-  (sc / 100)::DECIMAL(18,2) AS sell_when_over,
-  CASE WHEN den <> 0 AND cc IS NOT NULL THEN
-    (sign(num) * sign(den) * ((2 * abs(num) + abs(den)) // (2 * abs(den))) / 100)::DECIMAL(18,2)
-  END AS ratio
-FROM r
-"""
-
-STOCK_LATEST_SNAPSHOT_SQL = f"""
-WITH a AS ({_analysis_sql()})
-SELECT a.stock_id, a.ticker, i.market, a.b_date, a.price, a.pe, a.pb, a.ps, a.dy, a.change_percent_pa
-FROM a LEFT JOIN instruments i ON i.stock_id = a.stock_id
-WHERE a.b_date = (SELECT max(x.b_date) FROM a x WHERE x.stock_id = a.stock_id)
-"""
-
-
 def stock_analysis_build(spark: SparkSession, t: Tables, out_root: str,
                          today=None) -> DataFrame:
     """Rebuild the daily analysis table and the signal table under ``out_root``.

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fintally.plans import fx, portfolio, prices, signals, stocks
-from tests.helpers import assert_same_as_sql
+from tests import plain_stocks
+from tests.helpers import assert_same_as_sql, rows_of, spark_rows
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -18,13 +19,6 @@ T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     (fx.run_json_fx_rates, fx.JSON_FX_RATES_SQL),
     (stocks.run_report_periods, stocks.REPORT_PERIODS_SQL),
     (stocks.run_quarterly_split, stocks.QUARTERLY_SPLIT_SQL),
-    (stocks.run_asof_reports, stocks.ASOF_REPORTS_SQL),
-    (stocks.run_trailing_four_quarters, stocks.TRAILING_FOUR_QUARTERS_SQL),
-    (stocks.run_forward_dividends, stocks.FORWARD_DIVIDENDS_SQL),
-    (stocks.run_stock_analysis, stocks.STOCK_ANALYSIS_SQL),
-    (signals.run_valuation_bands, signals.VALUATION_BANDS_SQL),
-    (signals.run_valuation_signal, signals.VALUATION_SIGNAL_SQL),
-    (signals.run_stock_latest_snapshot, signals.STOCK_LATEST_SNAPSHOT_SQL),
     (portfolio.run_open_positions, portfolio.OPEN_POSITIONS_SQL),
     (portfolio.run_portfolio, portfolio.PORTFOLIO_SQL),
 ])
@@ -34,6 +28,23 @@ def test_against_sql(spark, request, fn, sql, which):
     assert_same_as_sql(fn(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_against_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    days = plain_stocks.analysis(folder, dt.date(2026, 9, 15))
+    queries = {
+        stocks.run_stock_analysis: days, stocks.run_asof_reports: days, stocks.run_trailing_four_quarters: days,
+        stocks.run_fx_conversion: days, stocks.run_valuation_ratios: days, stocks.run_forward_dividends: days,
+        stocks.run_total_return: days, stocks.run_dividend_yield: days, signals.run_valuation_bands: plain_stocks.bands(days),
+        signals.run_valuation_signal: plain_stocks.signal(days), signals.run_stock_latest_snapshot: plain_stocks.latest(days)}
+    for query, want in queries.items():
+        df = query(spark, folder)
+        got, want = spark_rows(df), rows_of([tuple(row[c] for c in df.columns) for row in want])
+        assert len(got) == len(want), query.__name__
+        for g, w in zip(got, want, strict=True):
+            assert g == w, query.__name__
+
+
 def _reports(spark, rows):
     return spark.createDataFrame(rows, "stock_id long, period_label string, income long, profit long, "
                                        "assets long, equity long")
