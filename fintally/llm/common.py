@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fintally.session import new_run_dir
 
 CHUNK_CHARS = 1 << 20
+WORD_START = re.compile(r" (?=\S)")
+# The lower case of İ ends with a mark, which belongs to the punctuation.
+PART_START = re.compile(r"(?<=[^\W_İ])(?=[.,;:!?])|(?=\n\S)|(?<=\n)(?=\S)")
+# About 200 bytes each.
+KNOWN_PIECES = 600_000
+PIECES_AT_ONCE = 20_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -31,17 +40,63 @@ def tokenizer_text(file_name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
-    """Token ids of each whole text, without special tokens added, about a million characters at a time."""
-    start = 0
-    while start < len(texts):
-        stop, chars = start, 0
-        while stop < len(texts) and (stop == start or chars + len(texts[stop]) <= CHUNK_CHARS):
-            chars += len(texts[stop])
-            stop += 1
-        for encoding in tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
-            yield np.array(encoding.ids, dtype="<u4")
-        start = stop
+class TextEncoder:
+    """Token ids of whole texts, without special tokens added.
+
+    A text is cut before each space that a word follows. No token lies across such a
+    cut, nor across a line break or between a word and the punctuation after it, so an
+    unknown piece is cut there as well and each different part is encoded once. Ids are
+    kept as bytes, and a text's ids are those of its pieces joined.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+
+    def _is_special(self, text: str) -> bool:
+        return any(map(text.__contains__, self.special))
+
+    def _learn(self, pieces: set[str]) -> None:
+        known = self.known
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        parts = {piece: [piece] if self._is_special(piece) else PART_START.split(piece)
+                 for piece in pieces.difference(known)}
+        unseen = list(set().union(*parts.values()).difference(known))
+        for at in range(0, len(unseen), PIECES_AT_ONCE):
+            some = unseen[at:at + PIECES_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update((part, array("I", e.ids).tobytes()) for part, e in zip(some, encoded, strict=True))
+        known.update((piece, b"".join(map(known.__getitem__, cut))) for piece, cut in parts.items() if len(cut) > 1)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        A text with the string of a special token is encoded whole, since white space before it stays together.
+        """
+        cut = []
+        for text in texts:
+            head, *rest = [text] if self._is_special(text) else WORD_START.split(text)
+            cut.append([head, *map(" ".__add__, rest)])
+        self._learn(set().union(*cut))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+        """The first row and the ids of one slice after another, each of about a million characters."""
+        start, held, chars = 0, [], 0
+        for at, text in enumerate(texts):
+            text = text.as_py()
+            if held and chars + len(text) > CHUNK_CHARS:
+                yield start, self.encode(held)
+                start, held, chars = at, [], 0
+            held.append(text)
+            chars += len(text)
+        if held:
+            yield start, self.encode(held)
 
 
 def crc32_of_ids(ids: np.ndarray) -> int:

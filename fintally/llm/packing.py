@@ -9,15 +9,17 @@ among the pieces of the same length.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import crc32_of_ids, encode_texts, read_table, store, tokenizer_text
+from fintally.llm.common import TextEncoder, read_table, store, tokenizer_text
 
 CAPACITY = 2048
 END_ID = 1
@@ -67,23 +69,25 @@ def _places(patterns, capacity: int) -> dict[str, np.ndarray]:
 def split_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every tokenised document."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
+    columns = ["id", "start", "length", "ids_crc32", "doc_tokens"]
+    end = np.array([end_id], dtype="<u4").tobytes()
 
-        tokenizer = Tokenizer.from_str(definition)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(definition)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["id"], encode_texts(tokenizer, batch["text"].tolist()), strict=True):
-                ids = np.append(ids, np.uint32(end_id))
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start:start + capacity]
-                    rows.append((doc_id, start, len(piece), crc32_of_ids(piece), len(ids)))
-            out = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield out.astype({"id": batch["id"].dtype})
+            for first, encoded in encoder.encode_column(batch.column("text")):
+                rows = []
+                for row, ids in enumerate(encoded, first):
+                    ids += end
+                    for at in range(0, len(ids), 4 * capacity):
+                        piece = ids[at:at + 4 * capacity]
+                        rows.append((row, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                row, *numbers = (pa.array(column, pa.int64()) for column in zip(*rows, strict=True))
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(row), *numbers], columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    return rows.mapInArrow(run, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -106,8 +110,9 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, e
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = _places(pack_histogram(histogram, capacity), capacity)
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("id", "start", "ids_crc32")) - 1
+    # Ids travel as text, since pandas turns numbers beside a null into floats.
     ranked = (pieces.withColumn("within", within).join(begins, ["length", "share"])
-              .select("id", "start", "length", "ids_crc32", "doc_tokens",
+              .select(F.col("id").cast("string").alias("id"), "start", "length", "ids_crc32", "doc_tokens",
                       (F.col("before") + F.col("within")).alias("rank")))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,8 +126,9 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, e
             yield batch
 
     kind = pieces.schema["id"].dataType.simpleString()
-    return ranked.mapInPandas(place, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-                                     "sequence_id long, offset long").withColumnRenamed("id", id_col)
+    placed = ranked.mapInPandas(place, "id string, start long, length long, ids_crc32 long, doc_tokens long, "
+                                       "sequence_id long, offset long")
+    return placed.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 
 def run_packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,14 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import crc32_of_ids, encode_texts, read_table, store, tokenizer_text
+from fintally.llm.common import TextEncoder, crc32_of_ids, read_table, store, tokenizer_text
+from fintally.session import new_run_dir
 
 LANES = 256
 CHECKPOINT_STEPS = 256
-BLOCK_IDS = 1 << 16
+BLOCK_IDS = 4 * CHECKPOINT_STEPS * LANES
 SCALE_BITS = 22
 LOW = np.uint64(1 << 31)
 END_ID = 2
@@ -113,17 +115,17 @@ class Coder:
 def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """The id and the token ids (32-bit little-endian, as binary) of every whole text, end id included."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
+    end = np.array([end_id], dtype="<u4").tobytes()
 
-        tokenizer = Tokenizer.from_str(definition)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(definition)
         for batch in batches:
-            encoded = encode_texts(tokenizer, batch["text"].tolist())
-            batch["ids"] = [np.append(ids, np.uint32(end_id)).astype("<u4").tobytes() for ids in encoded]
-            yield batch[["id", "ids"]]
+            for first, encoded in encoder.encode_column(batch.column("text")):
+                ids = pa.array([ids + end for ids in encoded], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(ids)), ids], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
 
 
 def token_frequencies(tokens: DataFrame) -> np.ndarray:
@@ -145,7 +147,10 @@ def token_frequencies(tokens: DataFrame) -> np.ndarray:
 
 
 def encode_blocks(tokens: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Blocks (part, block, ids_before within the part, doc_ids, payload) in ascending id order."""
+    """Blocks (part, block, ids_before within the part, doc_ids, payload) in ascending id order.
+
+    Ids travel as text, since pandas turns numbers beside a null into floats.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, block, before = Coder(frequencies), 0, 0
         doc_ids, pieces, held, part = [], [], 0, None
@@ -157,7 +162,7 @@ def encode_blocks(tokens: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
         for batch in batches:
             for part, doc_id, ids in zip(batch["part"], batch["id"], batch["ids"], strict=True):
-                doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                doc_ids.append(doc_id)
                 pieces.append(np.frombuffer(ids, "<u4"))
                 held += len(pieces[-1])
                 if held >= BLOCK_IDS:
@@ -170,9 +175,9 @@ def encode_blocks(tokens: DataFrame, frequencies: np.ndarray) -> DataFrame:
     kind = tokens.schema["id"].dataType.simpleString()
     parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (tokens.repartitionByRange(parts, "id").sortWithinPartitions("id", "ids")
-               .withColumn("part", F.spark_partition_id()))
-    return ordered.mapInPandas(
-        run, f"part int, block int, ids_before long, doc_ids array<{kind}>, payload binary")
+               .select(F.spark_partition_id().alias("part"), F.col("id").cast("string").alias("id"), "ids"))
+    blocks = ordered.mapInPandas(run, "part int, block int, ids_before long, doc_ids array<string>, payload binary")
+    return blocks.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{kind}>"))
 
 
 def read_documents(blocks: DataFrame, frequencies: np.ndarray, id_col: str = "doc_id") -> DataFrame:
@@ -189,7 +194,9 @@ def read_documents(blocks: DataFrame, frequencies: np.ndarray, id_col: str = "do
                     "ids_crc32": [zlib.crc32(ids[e - n:e].tobytes()) for e, n in zip(ends, lengths, strict=True)]})
 
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    docs = blocks.mapInPandas(run, f"part int, id {kind}, start long, n_tokens long, ids_crc32 long")
+    docs = (blocks.select("part", "ids_before", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "payload")
+            .mapInPandas(run, "part int, id string, start long, n_tokens long, ids_crc32 long")
+            .withColumn("id", F.col("id").cast(kind)))
     # One row for each part: what comes before it is a sum over the smaller parts.
     sizes = store(docs, "token-documents")
     before = (sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -199,19 +206,37 @@ def read_documents(blocks: DataFrame, frequencies: np.ndarray, id_col: str = "do
                     "n_tokens", "ids_crc32"))
 
 
-def write_and_read(docs: DataFrame, definition: str, end_id: int = END_ID, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Tokenise, write the block files below the shared folder, and read all of them back.
+def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int = END_ID, id_col: str = "doc_id",
+                      text_col: str = "text") -> None:
+    """Tokenise ``docs`` and write their ids below ``folder``: ``blocks`` and the ``frequencies`` that decode them.
 
     A null or empty text holds its end id alone; null ids come first; repeated ids
-    keep one row each. An empty table gives no rows.
+    keep one entry each.
     """
     tokens = store(tokenize(docs, definition, end_id, id_col, text_col), "token-ids")
     frequencies = token_frequencies(tokens)
-    blocks = store(encode_blocks(tokens, frequencies), "token-blocks")
-    return read_documents(blocks, frequencies, id_col)
+    used = np.flatnonzero(frequencies)
+    table = pd.DataFrame({"token": used, "frequency": frequencies[used].astype(np.int64)})
+    (docs.sparkSession.createDataFrame(table, "token long, frequency long").coalesce(1)
+     .write.parquet(f"{folder}/frequencies"))
+    encode_blocks(tokens, frequencies).write.parquet(f"{folder}/blocks")
+
+
+def stored_frequencies(spark: SparkSession, folder: str) -> np.ndarray:
+    """The frequency table of the files below ``folder``, one number for each token id."""
+    table = spark.read.parquet(f"{folder}/frequencies").toPandas()
+    frequencies = np.zeros(int(table["token"].max()) + 1 if len(table) else 1, dtype=np.uint64)
+    frequencies[table["token"].to_numpy(dtype=np.int64)] = table["frequency"].to_numpy(dtype=np.uint64)
+    return frequencies
+
+
+def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -> DataFrame:
+    """``id_col``, start, n_tokens and ids_crc32 of every document, decoded from the files below ``folder`` alone."""
+    return read_documents(spark.read.parquet(f"{folder}/blocks"), stored_frequencies(spark, folder), id_col)
 
 
 def run_document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's ids under the 49k word vocabulary, as read back from their files."""
-    return write_and_read(read_table(spark, sf_dir, "documents"), tokenizer_text("word_bpe_49k.json"))
+    folder = new_run_dir(spark, "token-files")
+    write_token_files(read_table(spark, sf_dir, "documents"), tokenizer_text("word_bpe_49k.json"), folder)
+    return read_token_files(spark, folder)

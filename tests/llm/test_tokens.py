@@ -4,11 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fintally.llm import packing, token_counts, token_files
+from fintally.llm import common, packing, token_counts, token_files
 from fintally.llm.common import tokenizer_text
+from fintally.session import new_run_dir
 
 # Texts made up for the test.
 TEXTS = ["", None, "It's 12345 apples,  and\n\n\tpears   ", "aaaaaaaaaaaaaaaaaaaaa aaaa", "é漢字🙂 naïve ñandú",
@@ -80,7 +82,9 @@ def test_histogram_is_packed_whole(seed):
 
 
 def test_files_return_what_was_written(spark):
-    out = token_files.write_and_read(documents(spark), tokenizer_text("word_bpe_49k.json")).collect()
+    folder = new_run_dir(spark, "test-token-files")
+    token_files.write_token_files(documents(spark), tokenizer_text("word_bpe_49k.json"), folder)
+    out = token_files.read_token_files(spark, folder).collect()
     rows = sorted(out, key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, *range(4, len(TEXTS))]
     start = 0
@@ -110,4 +114,43 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty, tokenizer_text("byte_bpe_50k.json")).count() == 0
     assert token_counts.count_tokens(empty, tokenizer_text("byte_bpe_50k.json")).count() == 0
-    assert token_files.write_and_read(empty, tokenizer_text("word_bpe_49k.json")).count() == 0
+    folder = new_run_dir(spark, "test-token-files")
+    token_files.write_token_files(empty, tokenizer_text("word_bpe_49k.json"), folder)
+    assert token_files.read_token_files(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
+    rng = np.random.default_rng(1)
+    # Texts made up for the test: odd runs of white space, special strings, marks and contractions.
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\u2028", "it's", "'s", "<|endoftext|>", "<|startoftext|>", "\u0301", "e", "É",
+             "ΣΑΣ", "12", "漢字", "🙂", "...", "Word", "\r\n", "\x85", "İ", ",", "!?", "_", "a", "²", "-", "'", ";b", "\nA"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 40))) for _ in range(20_000)] + TEXTS[:1] + TEXTS[2:]
+    tokenizer = Tokenizer.from_str(tokenizer_text(name))
+    monkeypatch.setattr(common, "KNOWN_PIECES", 2000)
+    encoder = common.TextEncoder(tokenizer_text(name))
+    got = [ids for _, some in encoder.encode_column(pa.array(texts)) for ids in some]
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_large_ids_beside_a_null_id_stay_exact(spark):
+    rows = spark.createDataFrame([(9007199254740993, "a"), (None, "b"), (9007199254740995, "c")], "doc_id long, text string")
+    folder = new_run_dir(spark, "test-token-files")
+    token_files.write_token_files(rows.coalesce(1), tokenizer_text("word_bpe_49k.json"), folder)
+    want = {9007199254740993, None, 9007199254740995}
+    assert {r.doc_id for r in token_files.read_token_files(spark, folder).collect()} == want
+    assert {r.doc_id for r in packing.pack_documents(rows.coalesce(1), tokenizer_text("byte_bpe_50k.json")).collect()} == want
+
+
+def test_a_block_is_decoded_from_its_middle_with_the_folder_alone(spark):
+    text = " ".join(f"word{i % 997}" for i in range(60_000))
+    folder = new_run_dir(spark, "test-token-files")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    token_files.write_token_files(docs, tokenizer_text("word_bpe_49k.json"), folder)
+    coder = token_files.Coder(token_files.stored_frequencies(spark, folder))
+    payload = bytes(spark.read.parquet(f"{folder}/blocks").first().payload)
+    ids = Tokenizer.from_str(tokenizer_text("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
+    step = token_files.CHECKPOINT_STEPS * token_files.LANES
+    assert len(ids) > 2 * step
+    assert coder.decode(payload, 1, 2)[1].tolist() == ids[step:2 * step]
