@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 6
 REGISTERS = BANDS * BAND_ROWS
-SHARE_ROWS = 1000
+SHARE_ROWS = 6000
 # Estimates have a standard deviation of about 0.04.
 LIKELY = SIMILARITY - 0.2
 WORD = re.compile(r"\w+")
 CHUNK_SHINGLES = 1_000_000
+FILTER_BITS = 24
 
 
 def prob_min_hash(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
@@ -92,8 +94,7 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 words, key = _words_and_key(text)
                 hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
                 shingles, counts = np.unique(window_hashes(hashes, SHINGLE_WORDS), return_counts=True)
-                for values, value in zip(held, (None if pd.isna(doc_id) else doc_id, key, shingles,
-                                                1 + np.log(counts)), strict=True):
+                for values, value in zip(held, (doc_id, key, shingles, 1 + np.log(counts)), strict=True):
                     values.append(value)
                 size += len(shingles)
                 if size > CHUNK_SHINGLES:
@@ -103,8 +104,10 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield chunk(*held)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {kind}, key binary, bands array<long>, registers binary, shingles binary")
+    # Ids travel as text, since pandas turns numbers beside a null into floats.
+    sketches = rows.withColumn("id", F.col("id").cast("string")).mapInPandas(
+        run, "id string, key binary, bands array<long>, registers binary, shingles binary")
+    return sketches.withColumn("id", F.col("id").cast(rows.schema["id"].dataType))
 
 
 def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, int, int]]]]:
@@ -195,13 +198,36 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["key", "root", "n"])
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` with one of ``keys``; nearly all others are left out before the join moves them.
+
+    The filter has one bit for each beginning of a key, 2 MB in all, however many keys there are.
+    """
+    place = F.conv(F.hex(F.substring("key", 1, FILTER_BITS // 8)), 16, 10).cast("long") + 1
+    maps = (keys.groupBy(F.bitmap_bucket_number(place).alias("number"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    size = 1 << 12  # bytes of one map
+    present = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
+    for number, bits in maps:
+        present[(number - 1) * size:number * size] = np.frombuffer(bits, np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.array([int.from_bytes(key.as_py()[:FILTER_BITS // 8]) for key in batch.column("key")], dtype=np.int64)
+            yield batch.filter(pa.array((present[first >> 3] >> (first & 7) & 1).astype(bool)))
+
+    return rows.mapInArrow(run, rows.schema).join(keys, "key", "left_semi")
+
+
 def verified_links(sketches: DataFrame) -> DataFrame:
     """(key, root, n): a text has n links in a block, and they lead to root. Every link counts in one block only."""
     block = ["bucket", "left", "right"]
     texts = store(sketches.where("bands is not null").groupBy("key").agg(
         F.first("bands").alias("bands"), F.first("registers").alias("registers")), "near-texts")
     rows = texts.select("key", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # A bucket with the members of one in an earlier band, whose number is smaller, can give no new pair.
+    shared = (rows.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
+              .where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
     shares = F.ceil(F.col("n") / SHARE_ROWS).cast("int")
     share = F.pmod(F.xxhash64("key"), shares).cast("int")
     others = F.transform(F.sequence(F.lit(0), shares - 1), lambda other: F.struct(
@@ -214,8 +240,8 @@ def verified_links(sketches: DataFrame) -> DataFrame:
 
     place = "bucket long, left int, right int, share int, key binary"
     alike = store(in_blocks(dealt).mapInPandas(_with_partners, place), "near-blocks")
-    sets = (sketches.select("key", "registers", "shingles")
-            .join(alike.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]))
+    sets = (_with_keys(sketches.select("key", "registers", "shingles"), alike.select("key").distinct())
+            .dropDuplicates(["key"]))
     return in_blocks(alike.join(sets, "key")).mapInPandas(_verified, "key binary, root binary, n long")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fintally.llm import near_duplicates
 
@@ -107,3 +108,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = near_duplicates.one_of_each_group(docs).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [
         ("S t u v w x!", 3), (first, None), (second, None), (third, 4)]
+
+
+def test_filter_keeps_every_wanted_key(spark):
+    rows = spark.range(5000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("key"), "id")
+    keys = rows.where("id % 7 = 0").select("key")
+    out = near_duplicates._with_keys(rows, keys)
+    assert sorted(r.id for r in out.collect()) == list(range(0, 5000, 7))
+    assert near_duplicates._with_keys(rows, keys.limit(0)).count() == 0
