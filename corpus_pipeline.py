@@ -17,7 +17,9 @@ from fintally.llm.common import read_table, store, tokenizer_text
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.learn(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    # The score has columns of its own, so the document is set aside whole.
+    judged = quality.score_quality(docs.withColumn("_document", F.struct("*")), model)
+    return judged.where("predicted = 1").select("_document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
