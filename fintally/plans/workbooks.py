@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fintally import DEFAULT_TODAY
 from fintally.functions.amounts import decimal_style, int_style
 from fintally.sources.sheets import (MONTH_SHEETS, distinct_cells, sheet_parameters, sheet_rows,
-                                     sheet_until_blank, valid_year)
+                                     sheet_until_blank, valid_year, workbook_years)
 from fintally.sources.tables import Tables
 
 FORECAST_SHEET, REPORT_SHEET = "Forecast", "Report"
@@ -39,6 +39,12 @@ def _side(row: Column) -> Column:
     return side
 
 
+def _with_year(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with the year of their workbook, 0 where it names none."""
+    return (rows.join(workbook_years(cells), "workbook", "left")
+            .withColumn("year", F.coalesce("year", F.lit(0))))
+
+
 def ledger_entries(cells: DataFrame) -> DataFrame:
     """Booked lines of the month sheets as typed ledger lines (version Reality).
 
@@ -46,10 +52,9 @@ def ledger_entries(cells: DataFrame) -> DataFrame:
     dated on the first day of its month; an empty note becomes NULL.
     """
     lines = sheet_until_blank(cells)
-    years = sheet_parameters(cells).select("workbook", "year")
     month = _month_no(F.col("sheet"))
     amount = int_style(F.col("amount_text"))
-    return (lines.join(years, "workbook", "left")
+    return (_with_year(lines, cells)
             .select("book_id",
                     F.concat_ws("_", F.col("year").cast("string"), month.cast("string"),
                                 F.col("side"), F.col("row_no").cast("string")).alias("entry_id"),
@@ -104,9 +109,7 @@ def _forecast_vs_report(cells: DataFrame) -> DataFrame:
     Both sheets are gathered by one aggregation per (workbook, row), so the
     Report value needs no join; a missing Report sheet or cell reads as 0.
     """
-    picked = (distinct_cells(cells)
-              .filter(F.col("sheet").isin(FORECAST_SHEET, REPORT_SHEET)
-                      & F.col("col_no").between(1, 13)))
+    picked = cells.filter(F.col("sheet").isin(FORECAST_SHEET, REPORT_SHEET) & F.col("col_no").between(1, 13))
     rows = picked.groupBy("workbook", "row_no").agg(
         F.first("book_id").alias("book_id"),
         *[F.max(F.when((F.col("sheet") == FORECAST_SHEET) & (F.col("col_no") == c), F.col("value")))
@@ -118,10 +121,8 @@ def _forecast_vs_report(cells: DataFrame) -> DataFrame:
     months = F.explode(F.array(*[F.struct(F.lit(m).alias("month"),
                                           F.col(f"f{m + 1}").alias("f"),
                                           F.col(f"a{m + 1}").alias("a")) for m in range(1, 13)]))
-    years = sheet_parameters(cells).select("workbook", "year")
-    return (rows.select("book_id", "workbook", "row_no", "side", F.col("f1").alias("account_name"),
-                        months.alias("m"))
-            .join(years, "workbook", "left")
+    rows = rows.select("book_id", "workbook", "row_no", "side", F.col("f1").alias("account_name"), months.alias("m"))
+    return (_with_year(rows, cells)
             .select("book_id", "workbook", "year", "row_no", "side", "account_name",
                     F.col("m.month").alias("month"),
                     int_style(F.col("m.f")).alias("forecast"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fintally.functions.amounts import int_style, signed_int
 from fintally.session import ship_by_value
@@ -37,9 +37,11 @@ def cell(col_no: int) -> Column:
 
 def sheet_rows(cells: DataFrame, sheets: Sequence[str] | None, cols: Sequence[int],
                first_row: int = 1) -> DataFrame:
-    """Rows of the given sheets (all when None) as ``(book_id, workbook, sheet, row_no, c{n}...)``."""
-    picked = distinct_cells(cells).filter((F.col("row_no") >= first_row)
-                                          & F.col("col_no").isin(list(cols)))
+    """Rows of the given sheets (all when None) as ``(book_id, workbook, sheet, row_no, c{n}...)``.
+
+    Repeated cell rows are copies and need no removal first: a cell is the largest value at its address.
+    """
+    picked = cells.filter((F.col("row_no") >= first_row) & F.col("col_no").isin(list(cols)))
     if sheets is not None:
         picked = picked.filter(F.col("sheet").isin(list(sheets)))
     return (picked.groupBy("workbook", "sheet", "row_no")
@@ -79,23 +81,13 @@ def rows_until_blank(cells: DataFrame, sheets: Sequence[str], start: int, key_co
 def _until_blank(rows: DataFrame, key: str, by: Sequence[str], start: int) -> DataFrame:
     """Keyed rows above the first row (from ``start``) whose key is missing or empty.
 
-    No window is needed, so one very long sheet is not sorted in a single task:
-    a keyed row whose next row has no key marks a gap at that next row (an
-    anti-join on full row addresses), ``start`` itself is a gap when it has no
-    key, and the list ends at the smallest gap of its sheet (a partial
-    aggregation, then a join of one row per list).
+    Row numbers are unique within a list, so a row follows no gap exactly when it
+    is the n-th keyed row and stands n - 1 rows below ``start``. One task sorts a
+    list; a sheet holds about a million rows at most.
     """
-    by = list(by)
     keyed = rows.filter((F.col("row_no") >= start) & F.col(key).isNotNull() & (F.col(key) != ""))
-    addresses = keyed.select(*by, "row_no")
-    after = (addresses.withColumn("row_no", F.col("row_no") + 1)
-             .join(addresses, [*by, "row_no"], "left_anti"))
-    starts = (addresses.groupBy(*by).agg(F.min("row_no").alias("_first"))
-              .select(*by, F.when(F.col("_first") > start, F.lit(start)).alias("row_no"))
-              .filter(F.col("row_no").isNotNull()))
-    gaps = after.unionByName(starts).groupBy(*by).agg(F.min("row_no").alias("_gap"))
-    return (keyed.join(gaps, by, "inner")
-            .filter(F.col("row_no") < F.col("_gap")).drop("_gap"))
+    nth = F.row_number().over(Window.partitionBy(*by).orderBy("row_no"))
+    return keyed.withColumn("_nth", nth).filter(F.col("row_no") == F.col("_nth") + (start - 1)).drop("_nth")
 
 
 def sheet_until_blank(cells: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, start: int = 2,
@@ -108,13 +100,10 @@ def sheet_until_blank(cells: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, st
     """
     cols = sorted({c for _, k, a, n in lists for c in (k, a, n)})
     rows = sheet_rows(cells, sheets, cols, first_row=start)
-    parts = [rows.select("book_id", "workbook", "sheet", F.lit(side).alias("side"), "row_no",
-                         F.col(f"c{k}").alias("key"), F.col(f"c{a}").alias("amount_text"),
-                         F.col(f"c{n}").alias("note_text"))
-             for side, k, a, n in lists]
-    listed = parts[0]
-    for p in parts[1:]:
-        listed = listed.unionByName(p)
+    both = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"c{k}").alias("key"),
+                              F.col(f"c{a}").alias("amount_text"), F.col(f"c{n}").alias("note_text"))
+                     for side, k, a, n in lists])
+    listed = rows.select("book_id", "workbook", "sheet", "row_no", F.inline(both))
     return (_until_blank(listed, "key", ["workbook", "sheet", "side"], start)
             .select("book_id", "workbook", "sheet", "side", "row_no", "key", "amount_text",
                     "note_text"))
@@ -124,27 +113,33 @@ def valid_year(year: Column) -> Column:
     return F.when(year.between(1, 9999), year)
 
 
+def workbook_years(cells: DataFrame) -> DataFrame:
+    """(workbook, year) of each workbook with a cell in Metrics row 3, column 11."""
+    return (cells.filter((F.col("sheet") == METRICS) & (F.col("row_no") == 3) & (F.col("col_no") == 11))
+            .groupBy("workbook").agg(signed_int(F.max("value")).alias("year")))
+
+
 def sheet_parameters(cells: DataFrame) -> DataFrame:
     """Per workbook: the year (Metrics row 3, column 11) and the opening balance.
 
     The balance is column 11 of the first Metrics row whose column 10 reads
     ``Balance BOY`` exactly (every row searched), in integer style; NULL when no
     row carries the label or the value cell is absent. It is dated 1 January.
+    Cells of other sheets only tell that a workbook exists: they fold into one
+    row per workbook before the shuffle.
     """
-    metrics = sheet_rows(cells, [METRICS], [10, 11])
-    year = (metrics.filter(F.col("row_no") == 3)
-            .select("workbook", signed_int(F.col("c11")).alias("year")))
-    balance = (metrics.filter(F.col("c10") == BALANCE_LABEL)
-               .groupBy("workbook")
-               .agg(F.min_by(F.col("c11"), F.col("row_no")).alias("_text"))
-               .select("workbook", F.when(F.col("_text").isNotNull(), int_style(F.col("_text")))
-                       .alias("balance_boy")))
-    books = cells.groupBy("workbook").agg(F.first("book_id").alias("book_id"))
-    joined = (books.join(year, "workbook", "left").join(balance, "workbook", "left")
-              .withColumn("year", F.coalesce(F.col("year"), F.lit(0))))
-    return joined.select("book_id", "workbook", "year", "balance_boy",
-                         F.make_date(valid_year(F.col("year")), F.lit(1), F.lit(1))
-                         .alias("anchor_date"))
+    in_metrics = F.col("sheet") == METRICS
+    rows = (cells.groupBy("workbook", F.when(in_metrics, F.col("row_no")).alias("row_no"))
+            .agg(F.first("book_id").alias("book_id"),
+                 *[F.max(F.when(in_metrics & (F.col("col_no") == c), F.col("value"))).alias(f"c{c}") for c in (10, 11)]))
+    labelled = F.when(F.col("c10") == BALANCE_LABEL, F.col("row_no"))
+    books = rows.groupBy("workbook").agg(
+        F.first("book_id").alias("book_id"),
+        signed_int(F.max(F.when(F.col("row_no") == 3, F.col("c11")))).alias("year"),
+        F.min_by("c11", labelled).alias("_text")).withColumn("year", F.coalesce("year", F.lit(0)))
+    return books.select("book_id", "workbook", "year",
+                        F.when(F.col("_text").isNotNull(), int_style(F.col("_text"))).alias("balance_boy"),
+                        F.make_date(valid_year(F.col("year")), F.lit(1), F.lit(1)).alias("anchor_date"))
 
 
 # Exported CSV files.

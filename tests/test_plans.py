@@ -48,3 +48,14 @@ def test_no_cartesian_products_anywhere(spark, small):
     for fn in readers:
         plan = _plan(fn(spark, small))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
+
+
+def test_workbook_cells_are_read_at_most_twice(spark, small):
+    from fintally.operators.dimensions import resolve_keys
+    from fintally.plans import workbooks
+    from fintally.sources.tables import Tables
+    t = Tables(spark, small)
+    resolved = resolve_keys(workbooks.ledger_entries(t.workbook_cells), t.account_chart.select("account_id", "account_name"))
+    once = [workbooks.run_sheet_until_blank(spark, small), workbooks.run_sheet_parameters(spark, small)]
+    for df, scans in [(df, 1) for df in once] + [(workbooks.run_ledger_entries(spark, small), 2), (resolved, 3)]:
+        assert _plan(df).count("FileScan parquet") == scans
