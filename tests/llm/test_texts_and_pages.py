@@ -84,6 +84,20 @@ def test_items_with_other_values_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7)}
 
 
+def test_renamed_sentence_starts_and_short_items_are_found(spark):
+    item = "Tom has 5 apples in a bag. Tom buys 3 more apples. The bag holds 20 apples. How many more fit in?"
+    texts = [f"Hello. {item}", item.replace("Tom", "Anna").replace("20", "30"), item.replace("Tom", "Anna", 1),
+             item.replace("The bag", "A bag"), "Name the largest planet of all.", "Name the largest ocean of all.",
+             "It is 7 km.", "It is 8 km.", "Tom has a bag. The apples are in it.", None]
+    docs = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id int, text string")
+    items = spark.createDataFrame([(1, item), (2, "the largest planet"), (3, "7 km"), (4, "")], "item_id int, text string")
+    found = decontaminate.contaminated_documents(docs, items).collect()
+    # With one name or article changed (2, 3) a text is still a near copy.
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (6, 3)]
+    assert decontaminate.contaminated_documents(docs.limit(0), items).count() == 0
+    assert decontaminate.contaminated_documents(docs, items.limit(0)).count() == 0
+
+
 def test_quality_without_labels_is_constant(spark):
     docs = spark.createDataFrame([(1, None), (2, "Some words.")], "doc_id int, text string")
     model = quality.learn(docs, spark.createDataFrame([], "doc_id int, quality int"))
