@@ -51,12 +51,14 @@ class _Blocks(HTMLParser):
     """Blocks of text in page order, each with its tag path, parent path, whether it lies in an article, and element.
 
     Elements are numbered in page order, so that a parent comes before its children.
+    Tag paths are numbered as they first occur, so that a path costs the same at any depth.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, skipped, in article
-        self.blocks: list[tuple[str, str, bool, str, int, int]] = []
+        self.stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, skipped, in article
+        self.paths: dict[tuple[int, str], int] = {}  # parent path and tag -> path
+        self.blocks: list[tuple[int, int, bool, str, int, int]] = []
         self.tags, self.parents, self.marked, self.open = [""], [0], [False], [0]
         self.text: list[str] = []
         self.linked = self.links = 0
@@ -65,7 +67,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             blocks = [e for e in self.stack if e[0] not in INLINE]
-            parent = blocks[-2][1] if len(blocks) > 1 else ""
+            parent = blocks[-2][1] if len(blocks) > 1 else 0
             self.blocks.append((blocks[-1][1], parent, blocks[-1][3], text, self.linked, self.open[-1]))
         self.text, self.linked = [], 0
 
@@ -92,13 +94,13 @@ class _Blocks(HTMLParser):
             marked = tag == "form" or bool(words & (MARKS if article else MARKS | HEADER_MARKS))
             skipped = tag in SKIPPED or hidden or tag == "header" and not article or marked and tag in INLINE
         self.links += tag == "a"
-        name = tag if tag in INLINE else f"{path[-200:]}/{tag}"
         if tag not in INLINE:
+            path = self.paths.setdefault((path, tag), len(self.paths) + 1)
             self.tags.append(tag)
             self.parents.append(self.open[-1])
             self.marked.append(marked)
             self.open.append(len(self.tags) - 1)
-        self.stack.append((tag, path if tag in INLINE else name, skipped, article or tag in ("article", "main")))
+        self.stack.append((tag, path, skipped, article or tag in ("article", "main")))
 
     def end_implied(self, tag):
         ends = IMPLIED_END.get(tag)
@@ -139,7 +141,7 @@ class _Blocks(HTMLParser):
             total[self.parents[element]] += total[element]
         return total
 
-    def outside_marks(self) -> list[tuple[str, str, bool, str, int, int]]:
+    def outside_marks(self) -> list[tuple[int, int, bool, str, int, int]]:
         """The blocks that lie in no marked element, other than one around the page."""
         text = self.sums([(element, max(0, len(text) - linked)) for *_, text, linked, element in self.blocks])
         articles = [tag in ("article", "main") and not self.marked[e] for e, tag in enumerate(self.tags)]

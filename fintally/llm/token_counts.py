@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,12 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
 
+    def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each of the places ``at``; a word's last symbol begins none."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        paired = (after > at) & (owner[at] == owner[after])
+        return np.where(paired, self.rank(symbols[at], symbols[after]), NO_RANK)
+
     def count(self, words: list[str]) -> np.ndarray:
         """Number of symbols that each pre-token keeps after all merges."""
         raw = [w.encode("utf-8") for w in words]
@@ -58,21 +64,24 @@ class MergeTable:
         counts = sizes.copy()
         symbols = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
-        while len(symbols) > 1:
-            ranks = np.where(owner[:-1] == owner[1:], self.rank(symbols[:-1], symbols[1:]), NO_RANK)
+        ranks = self._ranks_at(np.arange(len(symbols)), symbols, owner)
+        while len(symbols):
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            lowest = np.minimum.reduceat(np.r_[ranks, NO_RANK], starts)
+            lowest = np.minimum.reduceat(ranks, starts)
             lengths = np.diff(np.r_[starts, len(owner)])
-            chosen = np.flatnonzero((ranks == np.repeat(lowest, lengths)[:-1]) & (ranks != NO_RANK))
+            chosen = np.flatnonzero((ranks == np.repeat(lowest, lengths)) & (ranks != NO_RANK))
             # In a run such as "aaaa" every other pair merges, from the left.
             first = np.r_[True, np.diff(chosen) != 1] if len(chosen) else np.array([], dtype=bool)
             run_start = np.maximum.accumulate(np.where(first, np.arange(len(chosen)), 0))
             chosen = chosen[(np.arange(len(chosen)) - run_start) % 2 == 0]
             symbols[chosen] = self.products[ranks[chosen]]
+            changed = np.zeros(len(symbols), dtype=bool)  # pairs with a merged symbol on either side
+            changed[chosen] = changed[chosen - 1] = True
             keep = np.repeat(lowest != NO_RANK, lengths)  # finished words leave
             keep[chosen + 1] = False
             np.subtract.at(counts, owner[chosen], 1)
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, ranks, changed = symbols[keep], owner[keep], ranks[keep], np.flatnonzero(changed[keep])
+            ranks[changed] = self._ranks_at(changed, symbols, owner)
         return counts
 
 
@@ -106,19 +115,20 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     id stay as they are; other columns are not read. Special strings inside a text
     count as one token each.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(definition)
         for batch in batches:
             for at in range(0, len(batch), 64):
-                part = batch.iloc[at:at + 64]
-                yield pd.DataFrame({"id": part["id"], "n_bytes": part["n_bytes"],
-                                    "n_tokens": count(part["text"].tolist())})
+                part = batch.slice(at, 64)
+                n_tokens = pa.array(count(part.column("text").to_pylist()), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("n_bytes"), n_tokens],
+                                                 ["id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"),
                        text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long")
+    return (rows.mapInArrow(run, f"id {kind}, n_bytes long, n_tokens long")
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens",
                     (F.col("n_tokens") > limit).alias("over_limit")))
 

@@ -75,6 +75,13 @@ def test_whole_headers_and_licence_files_are_read(spark):
     assert found == {path: path.rsplit("/", 1)[0] for path, _ in rows[:-2]} | {"old/COPYING": "GPL-2.0", "old/src/a.c": "GPL-2.0"}
 
 
+def test_deep_elements_are_weighed_by_their_whole_path():
+    deep, text = "<div>" * 70, "A long sentence of the article, with its commas, goes on and on. " * 20
+    page = f"<body><section>{deep}<p>{text}</p>{'</div>' * 70}</section><table><td>{deep}<p>All rights reserved</p></table>"
+    assert main_text.main_text(page) == text.strip()
+    assert main_text.main_text("<div>" * 20_000 + "Some text.") == "Some text."
+
+
 def test_items_with_other_values_are_found(spark):
     item = "A train leaves with 12 people and 12 bags, then Anna adds 5 more bags; how many bags does the train carry now?"
     texts = [f"Well. {item}", item.replace("12", "31").replace("Anna", "Omar"), item.replace("12", "9", 1), None, ""]

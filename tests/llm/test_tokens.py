@@ -42,6 +42,15 @@ def test_counts_equal_the_library(spark):
         assert (row.n_tokens, row.over_limit) == (len(ids), len(ids) > 512)
 
 
+def test_counts_keep_long_ids_beside_null_ids_and_take_long_words(spark):
+    word = "".join(chr(97 + i * i % 23) for i in range(40_000))
+    rows = [(None, "no id"), (9007199254740993, "one id"), (2, word)]
+    out = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+                                    tokenizer_text("byte_bpe_50k.json")).collect()
+    tokenizer = Tokenizer.from_str(tokenizer_text("byte_bpe_50k.json"))
+    assert {r.doc_id: r.n_tokens for r in out} == {i: len(tokenizer.encode(t).ids) for i, t in rows}
+
+
 def test_counts_of_sample_documents(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     got = {r.doc_id: r.n_tokens for r in
