@@ -84,3 +84,11 @@ def test_csv_round_trip(spark, small):
     got = {(r.row_no, r.col_no): r.value for r in sheets.sheet_cells(spark, root).collect()}
     assert got == values
     assert {r.book_id for r in sheets.sheet_cells(spark, root).collect()} == {5}
+
+
+def test_budget_matrix_by_hand(spark):
+    cells = _budget(spark, {(8, 1): "1,200", (23, 12): 30, (20, 1): 5}, {})
+    got = {(r.row_no, r.side, r.month): r.amount for r in workbooks.budget_matrix(cells).collect()}
+    # Row 20 lies between the revenues and the costs; months without a cell are 0.
+    want = {(row, side, m): 0 for row, side in ((8, "R"), (23, "C")) for m in range(1, 13)}
+    assert got == want | {(8, "R", 1): 1200, (23, "C", 12): 30}
