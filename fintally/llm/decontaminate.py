@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm.common import WordHashes, read_table, store, window_hashes
+from fintally.llm.common import WordHashes, giving_back, read_table, store, window_hashes
 
 WINDOW = 5
 SHARE = 0.8
@@ -110,7 +110,7 @@ def _windows(rows: DataFrame, sizes: list[int] | None = None, present: np.ndarra
                                     for i, h in zip(at.tolist(), hashes.astype(np.int64).tolist(), strict=True)]
                 yield pd.DataFrame(out, columns=columns)
 
-    return rows.mapInPandas(run, "key string, size int, n_windows long, reading int, at long, hash long, "
+    return rows.mapInPandas(giving_back(run), "key string, size int, n_windows long, reading int, at long, hash long, "
                                  "values array<string>")
 
 

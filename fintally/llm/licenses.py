@@ -79,10 +79,11 @@ GNU_TERMS = """This program is free software; you can redistribute it and/or mod
 License as published by the Free Software Foundation; either version {1} of the License, or (at your option) any later
 version. """
 GNU_TEXTS = ["GNU {0} Public License Version {1}", "GNU {0} Public License Version {1}, {2}",
-             "Licensed under the GNU {0} Public License, version {1}", "Released under the {3} v{1} license", GNU_TERMS, GNU_TERMS + """This program is distributed in the hope that
-it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
-PARTICULAR PURPOSE. See the GNU {0} Public License for more details. You should have received a copy of the GNU {0} Public
-License along with this program. If not, see <https://www.gnu.org/licenses/>."""]
+             "Licensed under the GNU {0} Public License, version {1}", "Released under the {3} v{1} license",
+             GNU_TERMS, GNU_TERMS + """This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public
+License for more details. You should have received a copy of the GNU {0} Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>."""]
 TEMPLATES |= {key: [text.format(*named, key.split("-")[0]) for text in GNU_TEXTS] for key, named in GNU.items()}
 # Without a version these count only where nothing else in the file does.
 FAMILIES = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}

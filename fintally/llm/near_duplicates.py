@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm.common import WordHashes, mix, read_table, store, window_hashes
+from fintally.llm.common import WordHashes, giving_back, mix, read_table, store, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -106,7 +106,7 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # Ids travel as text, since pandas turns numbers beside a null into floats.
     sketches = rows.withColumn("id", F.col("id").cast("string")).mapInPandas(
-        run, "id string, key binary, bands array<long>, registers binary, shingles binary")
+        giving_back(run), "id string, key binary, bands array<long>, registers binary, shingles binary")
     return sketches.withColumn("id", F.col("id").cast(rows.schema["id"].dataType))
 
 
@@ -216,7 +216,7 @@ def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
             first = np.array([int.from_bytes(key.as_py()[:FILTER_BITS // 8]) for key in batch.column("key")], dtype=np.int64)
             yield batch.filter(pa.array((present[first >> 3] >> (first & 7) & 1).astype(bool)))
 
-    return rows.mapInArrow(run, rows.schema).join(keys, "key", "left_semi")
+    return rows.mapInArrow(giving_back(run), rows.schema).join(keys, "key", "left_semi")
 
 
 def verified_links(sketches: DataFrame) -> DataFrame:
@@ -239,10 +239,10 @@ def verified_links(sketches: DataFrame) -> DataFrame:
         return df.repartition(*block).sortWithinPartitions(*block, "share")
 
     place = "bucket long, left int, right int, share int, key binary"
-    alike = store(in_blocks(dealt).mapInPandas(_with_partners, place), "near-blocks")
+    alike = store(in_blocks(dealt).mapInPandas(giving_back(_with_partners), place), "near-blocks")
     sets = (_with_keys(sketches.select("key", "registers", "shingles"), alike.select("key").distinct())
             .dropDuplicates(["key"]))
-    return in_blocks(alike.join(sets, "key")).mapInPandas(_verified, "key binary, root binary, n long")
+    return in_blocks(alike.join(sets, "key")).mapInPandas(giving_back(_verified), "key binary, root binary, n long")
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import TextEncoder, read_table, store, tokenizer_text
+from fintally.llm.common import TextEncoder, giving_back, read_table, store, tokenizer_text
 
 CAPACITY = 2048
 END_ID = 1
@@ -87,7 +87,7 @@ def split_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY,
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    return rows.mapInArrow(giving_back(run), f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID,

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import TextEncoder, crc32_of_ids, read_table, store, tokenizer_text
+from fintally.llm.common import TextEncoder, crc32_of_ids, giving_back, read_table, store, tokenizer_text
 from fintally.session import new_run_dir
 
 LANES = 256
@@ -125,7 +125,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, id_col: str
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(ids)), ids], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(giving_back(run), f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
 
 
 def token_frequencies(tokens: DataFrame) -> np.ndarray:
