@@ -15,6 +15,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from numpy.polynomial import chebyshev
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fintally import DEFAULT_TODAY
@@ -27,8 +28,10 @@ from fintally.sources.tables import Tables
 MONEY = "decimal(22,2)"
 # Yearly growth factors that a money-weighted return can have.
 LEAST_GROWTH, MOST_GROWTH = 0.001, 1000.0
-# Halvings of a span of factors: to the last digit for the result, and enough to part its zeros before.
-EXACT_HALVINGS, ROUGH_HALVINGS = 55, 27
+# On spans of rates that change no payment by more than e ** REACH either way,
+# polynomials of DEGREE are exact to the last digits.
+REACH, DEGREE = 1.0, 18
+HALVINGS = 55
 TOUCHING = 1e-13
 
 
@@ -165,44 +168,62 @@ def investment_statement_year(trades: DataFrame, dividends: DataFrame, prices: D
                        F.when(priced, result).cast(MONEY).alias("result"))
 
 
-def _discounted(rates: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The payments discounted at each logarithmic rate, one row a rate."""
-    return amounts * np.exp(np.multiply.outer(rates, -years))
+def _zeros_within(years: np.ndarray, amounts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Where the payments, discounted at rates from -1 to 1, sum to 0, with at most one crossing between two parts."""
+    def terms(rates: np.ndarray) -> np.ndarray:
+        return amounts * np.exp(np.multiply.outer(rates, -years))
+
+    edges = np.unique(np.concatenate([[-1.0], parts[np.abs(parts) < 1], [1.0]]))
+    at_edges = terms(edges)
+    at = at_edges.sum(axis=1)
+    at[np.abs(at) <= TOUCHING * np.abs(at_edges).sum(axis=1)] = 0
+    crossed = np.flatnonzero(at[:-1] * at[1:] < 0)
+    low, high, rising = edges[crossed], edges[crossed + 1], at[crossed + 1] > 0
+    for _ in range(HALVINGS if len(crossed) else 0):
+        middle = (low + high) / 2
+        beyond = (terms(middle).sum(axis=1) > 0) == rising
+        low, high = np.where(beyond, low, middle), np.where(beyond, middle, high)
+    return np.concatenate([edges[at == 0], (low + high) / 2])
 
 
 def growth_factor(days: np.ndarray, amounts: np.ndarray) -> float | None:
     """The yearly factor at which discounted payments sum to 0, the one nearest 1 if there are several.
 
-    With one change of sign in the payments there is at most one such factor. Weighting
-    the payments by their distance to a change of sign removes that change and gives the
-    slope, whose zeros part the zeros of the sum; so all of them are found in turn, from
-    the payments without a change of sign upwards.
+    The logarithmic rates are cut into spans so short that the sum is a polynomial of
+    ``DEGREE`` on each, to the last digits. Most polynomials stay clear of 0; the others
+    are parted at their turning points, between which the sum crosses 0 at most once.
+    The number of spans depends on the years covered, not on the number of payments.
     """
     kept = amounts != 0
     years, amounts = days[kept] / 365.0, amounts[kept]
     if not len(amounts):
         return 1.0
-    years = years - years.mean()
-    levels = [amounts / np.abs(amounts).max()]
-    while len(flips := np.flatnonzero(np.sign(levels[-1][1:]) != np.sign(levels[-1][:-1]))):
-        weighted = levels[-1] * (years[flips[0]:flips[0] + 2].mean() - years)
-        levels.append(weighted / np.abs(weighted).max())
-    ends = np.log([LEAST_GROWTH, MOST_GROWTH])
-    zeros = np.zeros(0)
-    for level in reversed(levels[:-1]):
-        edges = np.array([ends[0], *zeros, ends[1]])
-        terms = _discounted(edges, years, level)
-        at = terms.sum(axis=1)
-        at[np.abs(at) <= TOUCHING * np.abs(terms).sum(axis=1)] = 0
-        crossed = np.flatnonzero(at[:-1] * at[1:] < 0)
-        low, high, rising = edges[crossed], edges[crossed + 1], at[crossed + 1] > 0
-        halvings = EXACT_HALVINGS if level is levels[0] else ROUGH_HALVINGS
-        for _ in range(halvings if len(crossed) else 0):
-            middle = (low + high) / 2
-            beyond = (_discounted(middle, years, level).sum(axis=1) > 0) == rising
-            low, high = np.where(beyond, low, middle), np.where(beyond, middle, high)
-        zeros = np.unique(np.concatenate([edges[at == 0], (low + high) / 2]))
-    factors = np.exp(zeros)
+    if not (amounts.min() < 0 < amounts.max()):
+        return None
+    years, amounts = years - (years.min() + years.max()) / 2, amounts / np.abs(amounts).max()
+    least, most = np.log([LEAST_GROWTH, MOST_GROWTH])
+    spans = max(1, int(np.ceil((most - least) * np.abs(years).max() / (2 * REACH))))
+    half = (most - least) / (2 * spans)
+    middles = least + half * (2 * np.arange(spans) + 1)
+    powers = np.multiply.outer(middles, -years)
+    weighted = amounts * np.exp(powers - powers.max(axis=1, keepdims=True))
+    points = chebyshev.chebpts1(DEGREE + 1)
+    fit = chebyshev.chebvander(points, DEGREE) * 2 / len(points)
+    fit[:, 0] /= 2
+    # A positive factor for each span, which moves no zero, keeps one large payment from bending the polynomial.
+    sizes = np.abs(weighted).sum(axis=1)
+    level = np.exp(half * np.multiply.outer(np.abs(weighted) @ years / sizes, points))
+    polynomials = (weighted @ np.exp(np.multiply.outer(-half * years, points)) * level) @ fit
+    distance = np.abs(polynomials[:, 0]) - np.abs(polynomials[:, 1:]).sum(axis=1)
+    near = distance <= TOUCHING * np.exp(2 * REACH) * sizes
+    zeros = []
+    for span in np.flatnonzero(near):
+        slope = chebyshev.chebder(polynomials[span])
+        turns = np.zeros(0)
+        if np.abs(slope[0]) <= np.abs(slope[1:]).sum():
+            turns = chebyshev.chebroots(chebyshev.chebtrim(slope, 1e-15 * np.abs(slope).max())).real
+        zeros.append(middles[span] + half * _zeros_within(half * years, weighted[span], turns))
+    factors = np.exp(np.concatenate(zeros)) if zeros else np.zeros(0)
     return float(factors[np.abs(factors - 1).argmin()]) if len(factors) else None
 
 

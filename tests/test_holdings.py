@@ -1,6 +1,7 @@
 """Holdings over time: hand-computed cases, SQL over the tables, and laws."""
 
 import datetime as dt
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
@@ -140,6 +141,24 @@ def test_growth_equals_a_fine_search(seed):
         assert got is None
 
 
+def test_growth_of_a_busy_book_needs_little_memory():
+    """Payments that change their sign daily take memory in proportion to their number, not to its square."""
+    days = np.arange(1000)
+    amounts = np.where(days % 2 == 0, -100.0, 100 * 1.07 ** (1 / 365))
+    tracemalloc.start()
+    try:
+        growth = holdings.growth_factor(days, amounts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert growth == pytest.approx(1.07, abs=1e-9)
+    assert peak < 2_000_000
+
+
+def test_growth_is_open_when_a_payment_is_unknown():
+    assert holdings.growth_factor(np.array([0, 10, 20]), np.array([-100.0, np.nan, 120.0])) is None
+
+
 def test_money_return_of_lots_dividends_and_holdings(spark):
     lots = [(1, 7, 10, "2020-01-01", "10.00", "0.00", "2021-12-31", "12.00", "1.00"),
             (1, 7, 10, "2020-01-01", "10.00", "0.00", None, None, None),
