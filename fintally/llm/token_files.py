@@ -112,28 +112,37 @@ class Coder:
         return lengths, ids
 
 
+def id_type(definition: str, end_id: int = END_ID) -> str:
+    """The narrowest of 16-bit and 32-bit integers that holds every id of a vocabulary and the end id."""
+    from tokenizers import Tokenizer
+
+    largest = max([end_id, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values()])
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """The id and the token ids (32-bit little-endian, as binary) of every whole text, end id included."""
+             text_col: str = "text", dtype: str = "<u4") -> DataFrame:
+    """The id and the token ids of every whole text, end id included, as binary with integers of type ``dtype``."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         for batch in batches:
             for first, encoded in encoder.encode_column(batch.column("text")):
-                ids = pa.array([ids + end for ids in encoded], pa.binary())
+                narrow = [np.frombuffer(ids + end, "<u4").astype(dtype).tobytes() for ids in encoded]
+                ids = pa.array(narrow, pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(ids)), ids], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(giving_back(run), f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
 
 
-def token_frequencies(tokens: DataFrame) -> np.ndarray:
+def token_frequencies(tokens: DataFrame, dtype: str = "<u4") -> np.ndarray:
     """Scaled frequencies of all ids; the vocabulary bounds what reaches the driver."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            part = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(counts))
+            part = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype), minlength=len(counts))
             part[:len(counts)] += counts
             counts = part
         used = np.flatnonzero(counts)
@@ -146,7 +155,7 @@ def token_frequencies(tokens: DataFrame) -> np.ndarray:
     return scaled_frequencies(counts)
 
 
-def encode_blocks(tokens: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def encode_blocks(tokens: DataFrame, frequencies: np.ndarray, dtype: str = "<u4") -> DataFrame:
     """Blocks (part, block, ids_before within the part, doc_ids, payload) in ascending id order.
 
     Ids travel as text, since pandas turns numbers beside a null into floats.
@@ -163,7 +172,7 @@ def encode_blocks(tokens: DataFrame, frequencies: np.ndarray) -> DataFrame:
         for batch in batches:
             for part, doc_id, ids in zip(batch["part"], batch["id"], batch["ids"], strict=True):
                 doc_ids.append(doc_id)
-                pieces.append(np.frombuffer(ids, "<u4"))
+                pieces.append(np.frombuffer(ids, dtype))
                 held += len(pieces[-1])
                 if held >= BLOCK_IDS:
                     yield finished()
@@ -213,13 +222,14 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     A null or empty text holds its end id alone; null ids come first; repeated ids
     keep one entry each.
     """
-    tokens = store(tokenize(docs, definition, end_id, id_col, text_col), "token-ids")
-    frequencies = token_frequencies(tokens)
+    dtype = id_type(definition, end_id)  # half the disk and shuffle for most vocabularies
+    tokens = store(tokenize(docs, definition, end_id, id_col, text_col, dtype), "token-ids")
+    frequencies = token_frequencies(tokens, dtype)
     used = np.flatnonzero(frequencies)
     table = pd.DataFrame({"token": used, "frequency": frequencies[used].astype(np.int64)})
     (docs.sparkSession.createDataFrame(table, "token long, frequency long").coalesce(1)
      .write.parquet(f"{folder}/frequencies"))
-    encode_blocks(tokens, frequencies).write.parquet(f"{folder}/blocks")
+    encode_blocks(tokens, frequencies, dtype).write.parquet(f"{folder}/blocks")
 
 
 def stored_frequencies(spark: SparkSession, folder: str) -> np.ndarray:

@@ -163,3 +163,17 @@ def test_a_block_is_decoded_from_its_middle_with_the_folder_alone(spark):
     step = token_files.CHECKPOINT_STEPS * token_files.LANES
     assert len(ids) > 2 * step
     assert coder.decode(payload, 1, 2)[1].tolist() == ids[step:2 * step]
+
+
+def test_ids_are_stored_as_narrow_as_the_vocabulary_allows(spark):
+    definition = tokenizer_text("word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string")
+    text = Tokenizer.from_str(definition).encode("two words", add_special_tokens=False).ids
+    for end_id, size in ((2, 2), (70_000, 4)):
+        dtype = token_files.id_type(definition, end_id)
+        stored = {r.id: len(r.ids) for r in token_files.tokenize(docs, definition, end_id, dtype=dtype).collect()}
+        assert stored == {1: size * (len(text) + 1), 2: size}
+        folder = new_run_dir(spark, "test-token-files")
+        token_files.write_token_files(docs, definition, folder, end_id)
+        found = {r.doc_id: r.ids_crc32 for r in token_files.read_token_files(spark, folder).collect()}
+        assert found == {1: crc([*text, end_id]), 2: crc([end_id])}
