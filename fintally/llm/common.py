@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import ctypes
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fintally.session import new_run_dir
 
-CHUNK_CHARS = 1 << 20
-WORD_START = re.compile(r" (?=\S)")
-# The lower case of İ ends with a mark, which belongs to the punctuation.
-PART_START = re.compile(r"(?<=[^\W_İ])(?=[.,;:!?])|(?=\n\S)|(?<=\n)(?=\S)")
-# About 200 bytes each.
+CHUNK_BYTES = 1 << 23
 KNOWN_PIECES = 600_000
+KNOWN_BYTES = 1 << 26
 PIECES_AT_ONCE = 20_000
+WORDS_IN_TEXT = 1000
+# White space outside ASCII, as the number that its UTF-8 bytes make.
+WHITE = [int.from_bytes(chr(c).encode(), "big") for c in range(0x80, 0x3001) if chr(c).isspace()]
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,13 +58,38 @@ def giving_back(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Ite
     return wrapped
 
 
+def piece_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which bytes of joined UTF-8 texts, each beginning at one of ``starts``, begin a piece.
+
+    A piece begins at a space or line break that no white space follows, after such a
+    line break, and at punctuation after an ASCII letter or digit. No token lies across
+    such a place.
+    """
+    before, after = text[:-1], text[1:]
+    line = before == 10
+    gap = ((before == 32) | line) & (after > 32)
+    gap[starts[(starts > 0) & (starts < len(text))] - 1] = False  # a text's last byte is followed by nothing
+    wide = np.flatnonzero(gap & (after > 127))
+    code = np.zeros(len(wide), dtype=np.int64)
+    for k in (1, 2, 3):
+        code = code << 8 | text[np.minimum(wide + k, len(text) - 1)]
+    gap[wide[np.isin(code, WHITE) | np.isin(code >> 8, WHITE)]] = False
+    letter = before | 32
+    word = ((letter >= 97) & (letter <= 122)) | ((before >= 48) & (before <= 57))
+    mark = np.zeros(256, dtype=bool)
+    mark[list(b".,;:!?")] = True
+    begins = np.zeros(len(text), dtype=bool)
+    begins[:-1] = gap
+    begins[1:] |= (gap & line) | (word & mark[after])
+    return begins
+
+
 class TextEncoder:
     """Token ids of whole texts, without special tokens added.
 
-    A text is cut before each space that a word follows. No token lies across such a
-    cut, nor across a line break or between a word and the punctuation after it, so an
-    unknown piece is cut there as well and each different part is encoded once. Ids are
-    kept as bytes, and a text's ids are those of its pieces joined.
+    Texts are cut into words where no token can lie across the cut, and each different
+    word is encoded once. Cutting, looking up and joining work on whole columns, so that
+    only new words cost time in Python.
     """
 
     def __init__(self, definition: str):
@@ -71,48 +98,91 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _is_special(self, text: str) -> bool:
-        return any(map(text.__contains__, self.special))
-
-    def _learn(self, pieces: set[str]) -> None:
-        known = self.known
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-        parts = {piece: [piece] if self._is_special(piece) else PART_START.split(piece)
-                 for piece in pieces.difference(known)}
-        unseen = list(set().union(*parts.values()).difference(known))
-        for at in range(0, len(unseen), PIECES_AT_ONCE):
-            some = unseen[at:at + PIECES_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update((part, array("I", e.ids).tobytes()) for part, e in zip(some, encoded, strict=True))
-        known.update((piece, b"".join(map(known.__getitem__, cut))) for piece, cut in parts.items() if len(cut) > 1)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.ends = np.array([], dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def _encode_apart(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Ids of successive pieces and how many belong to each."""
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            for encoded in self.tokenizer.encode_batch_fast(pieces[at:at + PIECES_AT_ONCE], add_special_tokens=False):
+                yield encoded.ids, [len(encoded)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """The same for words of letters behind a space, many in one text, which takes less time.
+
+        Each id names its pre-token, which is its word unless the tokenizer divides words further.
+        """
+        for at in range(0, len(words), WORDS_IN_TEXT):
+            some = words[at:at + WORDS_IN_TEXT]
+            encoded = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            sizes = np.bincount(encoded.word_ids)
+            if len(sizes) == len(some):
+                yield encoded.ids, sizes.tolist()
+            else:
+                yield from self._encode_apart(some)
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each of some different pieces among the known ones, to which new ones are added."""
+        if len(self.known) > KNOWN_PIECES or self.known.nbytes > KNOWN_BYTES:
+            self._forget()
+        places = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        unseen = np.flatnonzero(places < 0)
+        word = pc.match_substring_regex(pieces, r"^ \p{L}+$").to_numpy(zero_copy_only=False)[unseen]
+        unseen = np.concatenate([unseen[word], unseen[~word]])
+        places[unseen] = len(self.known) + np.arange(len(unseen))
+        new, words = pieces.take(pa.array(unseen)), int(word.sum())
+        ids, sizes = array("I"), array("q")
+        for some, lengths in chain(self._encode_words(new[:words].to_pylist()),
+                                   self._encode_apart(new[words:].to_pylist())):
+            ids.extend(some)
+            sizes.extend(lengths)
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(ids, "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.frombuffer(sizes, np.int64))])
+        return places
+
+    def encode(self, texts: pa.LargeStringArray) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers.
 
         A text with the string of a special token is encoded whole, since white space before it stays together.
         """
-        cut = []
-        for text in texts:
-            head, *rest = [text] if self._is_special(text) else WORD_START.split(text)
-            cut.append([head, *map(" ".__add__, rest)])
-        self._learn(set().union(*cut))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        text, ends = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+        if not len(text):
+            return [b""] * len(texts)
+        begins = piece_starts(text, ends[:-1])
+        for special in self.special:
+            for at in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                begins[ends[at]:ends[at + 1]] = False
+        begins[ends[:-1][ends[:-1] < len(text)]] = True
+        cuts = np.append(np.flatnonzero(begins), len(text))
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(text))
+        pieces = pieces.dictionary_encode()
+        places = self._learn(pieces.dictionary)[pieces.indices.to_numpy()]
+        found = pa.LargeListArray.from_arrays(self.ends, self.ids).take(pa.array(places))
+        ids = found.flatten().to_numpy().tobytes()
+        upto = 4 * found.offsets.to_numpy()[np.searchsorted(cuts, ends)]
+        return [ids[first:last] for first, last in pairwise(upto.tolist())]
 
     def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-        """The first row and the ids of one slice after another, each of about a million characters."""
-        start, held, chars = 0, [], 0
-        for at, text in enumerate(texts):
-            text = text.as_py()
-            if held and chars + len(text) > CHUNK_CHARS:
-                yield start, self.encode(held)
-                start, held, chars = at, [], 0
-            held.append(text)
-            chars += len(text)
-        if held:
-            yield start, self.encode(held)
+        """The first row and the ids of one slice after another, each of about 8 MB of text."""
+        texts, first = texts.cast(pa.large_string()), 0
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        while first < len(texts):
+            size = CHUNK_BYTES + (ends[first - 1] if first else 0)
+            last = max(first + 1, int(np.searchsorted(ends, size, side="right")))
+            yield first, self.encode(texts.slice(first, last - first))
+            first = last
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that each begins with the words of those before it."""
+    return TextEncoder(definition)
 
 
 def crc32_of_ids(ids: np.ndarray) -> int:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import TextEncoder, giving_back, read_table, store, tokenizer_text
+from fintally.llm.common import giving_back, read_table, store, text_encoder, tokenizer_text
 
 CAPACITY = 2048
 END_ID = 1
@@ -73,7 +73,7 @@ def split_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
+        encoder = text_encoder(definition)
         for batch in batches:
             for first, encoded in encoder.encode_column(batch.column("text")):
                 rows = []

@@ -177,3 +177,43 @@ def test_ids_are_stored_as_narrow_as_the_vocabulary_allows(spark):
         token_files.write_token_files(docs, definition, folder, end_id)
         found = {r.doc_id: r.ids_crc32 for r in token_files.read_token_files(spark, folder).collect()}
         assert found == {1: crc([*text, end_id]), 2: crc([end_id])}
+
+
+def test_new_words_are_encoded_together():
+    definition = tokenizer_text("word_bpe_49k.json")
+    encoder, given = common.TextEncoder(definition), []
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode(self, text, **options):
+            given.append(text)
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    letters = "abcdefghijklmno"
+    text = "".join(f" {a}{b}{c}" for a in letters for b in letters for c in letters)
+    (_, (ids,)), = encoder.encode_column(pa.array([text]))
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 10  # of 3,375 different words
+
+
+def test_words_that_the_tokenizer_divides_further_keep_their_ids():
+    from tokenizers import Regex, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(tokenizer_text("byte_bpe_50k.json"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.Split(Regex("(?<=[a-z])(?=[A-Z])"), "isolated"), tokenizer.pre_tokenizer])
+    texts = [" camelCase and plainWords here", " more camelCase"]
+    (_, got), = common.TextEncoder(tokenizer.to_str()).encode_column(pa.array(texts))
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+
+
+def test_later_tasks_begin_with_the_words_of_earlier_ones():
+    definition = tokenizer_text("word_bpe_49k.json")
+    list(common.text_encoder(definition).encode_column(pa.array(["some words"])))
+    assert len(common.text_encoder(definition).known) >= 2
