@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.common import TextEncoder, crc32_of_ids, giving_back, read_table, store, tokenizer_text
+from fintally.llm.common import crc32_of_ids, giving_back, read_table, store, text_encoder, tokenizer_text
 from fintally.session import new_run_dir
 
 LANES = 256
@@ -53,15 +54,20 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self.freq = frequencies
         self.begin = np.r_[np.uint64(0), np.cumsum(frequencies)[:-1]].astype(np.uint64)
-        self.ends = np.cumsum(frequencies)
+
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """The id that each of the ``2**SCALE_BITS`` slots stands for."""
+        return np.repeat(np.arange(len(self.freq), dtype=np.int32), self.freq.astype(np.int64))
 
     def encode(self, lengths: list[int], ids: np.ndarray) -> bytes:
         steps = -(-len(ids) // LANES)
         states = np.full(LANES, LOW, dtype=np.uint64)
         shift, bits = np.uint64(32), np.uint64(SCALE_BITS)
         words, saved, emitted = [], [], 0
+        places = ids.astype(np.intp)  # numpy looks up other types of index more slowly
         for step in range(steps - 1, -1, -1):
-            symbols = ids[step * LANES:(step + 1) * LANES]
+            symbols = places[step * LANES:(step + 1) * LANES]
             n = len(symbols)
             freq, state = self.freq[symbols], states[:n]
             full = state >= freq << np.uint64(63 - SCALE_BITS)
@@ -100,7 +106,7 @@ class Coder:
                 n = min(LANES, len(ids) - k)
                 state = states[:n]
                 slot = state & mask
-                symbols = np.searchsorted(self.ends, slot, side="right")
+                symbols = self.symbols[slot.view(np.int64)].astype(np.intp)
                 ids[k:k + n] = symbols
                 state = self.freq[symbols] * (state >> bits) + slot - self.begin[symbols]
                 low = np.flatnonzero(state < LOW)
@@ -126,7 +132,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, id_col: str
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
+        encoder = text_encoder(definition)
         for batch in batches:
             for first, encoded in encoder.encode_column(batch.column("text")):
                 narrow = [np.frombuffer(ids + end, "<u4").astype(dtype).tobytes() for ids in encoded]
