@@ -168,12 +168,15 @@ class TextEncoder:
         upto = 4 * found.offsets.to_numpy()[np.searchsorted(cuts, ends)]
         return [ids[first:last] for first, last in pairwise(upto.tolist())]
 
-    def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-        """The first row and the ids of one slice after another, each of about 8 MB of text."""
+    def encode_column(self, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+        """The first row and the ids of one slice after another, each of about ``chunk_bytes`` of text.
+
+        Smaller slices take less memory and more time.
+        """
         texts, first = texts.cast(pa.large_string()), 0
         ends = np.cumsum(pc.binary_length(texts).to_numpy())
         while first < len(texts):
-            size = CHUNK_BYTES + (ends[first - 1] if first else 0)
+            size = chunk_bytes + (ends[first - 1] if first else 0)
             last = max(first + 1, int(np.searchsorted(ends, size, side="right")))
             yield first, self.encode(texts.slice(first, last - first))
             first = last

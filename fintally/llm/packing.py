@@ -23,6 +23,7 @@ from fintally.llm.common import giving_back, read_table, store, text_encoder, to
 
 CAPACITY = 2048
 END_ID = 1
+CHUNK_BYTES = 1 << 21  # packing often follows other steps whose Python workers still hold memory
 
 
 def pack_histogram(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[tuple[int, int], ...], int]]:
@@ -75,7 +76,7 @@ def split_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
         for batch in batches:
-            for first, encoded in encoder.encode_column(batch.column("text")):
+            for first, encoded in encoder.encode_column(batch.column("text"), CHUNK_BYTES):
                 rows = []
                 for row, ids in enumerate(encoded, first):
                     ids += end
