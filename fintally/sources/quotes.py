@@ -51,12 +51,13 @@ def html_daily_quotes(pages: DataFrame, instruments: DataFrame, prefix: str = "B
     The code is the second cell; the prefix is removed from its start and the
     rest must be a known ticker. The price is the fourth cell.
     """
-    rows = pages.select("quote_day", F.explode(body_rows(F.col("html"))).alias("_row"))
-    cells = rows.select("quote_day", row_cells(F.col("_row")).alias("_c"))
-    code = strip_ws(cell_text(F.try_element_at("_c", F.lit(2))))
-    ticker = F.when(code.startswith(prefix), F.substr(code, F.lit(len(prefix) + 1))).otherwise(code)
-    quotes = cells.select("quote_day", ticker.alias("ticker"),
-                          czech_style(cell_text(F.try_element_at("_c", F.lit(4)))).alias("price"))
+    def quote(cells: Column) -> Column:
+        code = strip_ws(cell_text(F.try_element_at(cells, F.lit(2))))
+        return F.struct(F.regexp_replace(code, rf"^\Q{prefix}\E", "").alias("ticker"),
+                        czech_style(cell_text(F.try_element_at(cells, F.lit(4)))).alias("price"))
+
+    # Quotes are read inside the page's array, so that the join below cannot make Spark parse a row again.
+    quotes = pages.select("quote_day", F.inline(F.transform(F.transform(body_rows(F.col("html")), row_cells), quote)))
     known = instruments.select("ticker").distinct()
     return quotes.join(known, "ticker", "left_semi").select("quote_day", "ticker", "price")
 

@@ -1,12 +1,12 @@
 """Scalar parsing and rounding rules on small hand-built rows."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import functions as F
 
 from fintally.functions.amounts import czech_style, decimal_style, int_style, signed_int
-from fintally.functions.numbers import truncate2
+from fintally.functions.numbers import rounded_quotient, truncate2
 from fintally.functions.periods import parse_period_label, period_end_date
 from fintally.sources.fx import json_fx_rates
 
@@ -59,3 +59,25 @@ def test_json_rates(spark):
     assert got == {(1, "EUR"): Decimal("25.00"), (1, "USD"): Decimal("20.00"),
                    (1, "GBP"): Decimal("31.25"), (1, "CZK"): Decimal("1.00"),
                    (2, "EUR"): Decimal("0.50"), (2, "CZK"): Decimal("1.00")}
+
+
+def test_quotients_of_small_and_large_operands(spark):
+    amounts = [0, 1, 3, 7, 199, 10**12 - 1, 10**12, 10**12 + 1, 10**14 - 1, 10**14, 10**14 + 1, 10**16, 10**16 + 1, 3 * 10**17]
+    pairs = [(sign * a, b) for a in amounts for b in amounts for sign in (1, -1)]
+    df = spark.createDataFrame(pairs, "a bigint, b bigint").coalesce(1)
+    exact = Context(prec=60)
+    for scale, decimals in ((2, 2), (4, 2), (2, 0), (4, 0)):
+        got = df.select("a", "b", rounded_quotient(F.col("a"), F.col("b"), scale, 38, decimals).alias("q")).collect()
+        for a, b, q in got:
+            assert q == (exact.divide(a, b).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP, exact) if b else None), (a, b)
+    whole = spark.createDataFrame([(2_000_000_000, 1_500_000_000)], "a int, b int")
+    assert whole.select(rounded_quotient(F.col("a"), F.col("b"), 2)).first()[0] == Decimal("1.33")
+
+
+def test_many_quotients_give_methods_that_the_jvm_compiles(spark):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    names = [f"c{i}" for i in range(13)]
+    df = spark.range(5).select(*[(F.col("id") + i).alias(name) for i, name in enumerate(names)])
+    ratios = df.select(*[rounded_quotient(F.col(a), F.col(b), 2).alias(a) for a, b in zip(names, names[1:])])
+    generated = ratios._jdf.queryExecution().debug().codegenToSeq()
+    assert max([generated.apply(i)._3().maxMethodCodeSize() for i in range(generated.size())], default=0) <= 8000

@@ -49,3 +49,9 @@ def test_daily_page_keeping_the_prefix(spark):
                                  SCHEMA)
     got = sorted((r.ticker, r.price) for r in html_daily_quotes(pages, inst, prefix="").collect())
     assert got == [("ACME", Decimal("6.00")), ("BAAACME", Decimal("5.00"))]
+
+
+def test_cells_of_a_daily_page_are_read_once(spark):
+    pages = spark.createDataFrame([], "quote_day date, html string")
+    plan = html_daily_quotes(pages, spark.createDataFrame(INSTRUMENTS, SCHEMA))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("</td>") == 1
